@@ -64,6 +64,10 @@ class CampaignConfig:
         default=(Decimal("0.45"), Decimal("0.55"), Decimal("0.65")))
     grid_lift_days: tuple[int, ...] = (1, 2)
 
+    # Fixed centres (log_theo, days) used to review assignments and one update step.
+    review_centres: tuple[tuple[float, float], ...] = ((1.2, 1.0), (2.0, 2.0), (2.5, 3.5), (3.0, 5.0))
+    review_k: int = 4
+
     # Row-count ceiling under which a lookup table may be broadcast.
     broadcast_max_rows: int = 2_000_000
 
