@@ -6,6 +6,7 @@ code generation; none of them calls back into Python.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal, built from text so no time zone is applied."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def week_start(c: str | Column) -> Column:
     """Monday on or before the given date, as a DATE."""
     return F.trunc(_col(c).cast("date"), "week")

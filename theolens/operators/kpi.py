@@ -21,6 +21,8 @@ Plan shape of :func:`weekly_kpi` (the largest job):
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,36 +66,38 @@ def _finish_weekly(grouped: DataFrame) -> DataFrame:
             .withColumn("theo_win", F.col("theo_win").cast("double")))
 
 
-def weekly_kpi(play: DataFrame, eligible: DataFrame, rtp: DataFrame,
-               cfg: CampaignConfig = DEFAULT, by_provider: bool = False) -> DataFrame:
-    """Weekly theo, stake, GGR and days per user and account profile.
+@dataclass(frozen=True)
+class WeeklyLookups:
+    """Per-account lookups from the history window of play."""
 
-    ``eligible`` holds the contactable ``gp_id`` values and ``rtp`` the
-    output of :func:`rtp_lookup`.  The profile (nickname, brand, site) comes
-    from each account's latest play day and the top category from its
-    largest total stake, both over the history window.  Only play rows whose
-    own nickname is carried by a single account count.  With
-    ``by_provider`` every provider is kept and becomes a group key.
-    """
-    scoped = report_scope(play, cfg, provider=not by_provider)
-    scoped = with_theo(scoped, rtp, cfg).join(eligible.select("gp_id"), "gp_id", "left_semi")
+    nicknames: DataFrame
+    profile: DataFrame
+    top: DataFrame
 
+
+def weekly_lookups(play: DataFrame, cfg: CampaignConfig = DEFAULT) -> WeeklyLookups:
+    return WeeklyLookups(
+        nicknames=P.single_id_nicknames(play, cfg.history_start).select("nickname"),
+        profile=P.latest_profile(play, cfg.history_start).select(
+            "gp_id", F.col("nickname").alias("p_nickname"), F.col("brand_id").alias("p_brand"),
+            F.col("site_id").alias("p_site")),
+        top=P.top_category(P.category_bet_totals(play, cfg.history_start, cfg.sites)).select(
+            "gp_id", "top_category"),
+    )
+
+
+def weekly_from_scope(scoped: DataFrame, eligible: DataFrame, rtp: DataFrame, lookups: WeeklyLookups,
+                      cfg: CampaignConfig = DEFAULT, by_provider: bool = False) -> DataFrame:
+    """The weekly table over already-scoped play rows, with lookups given separately."""
+    scoped = with_theo(scoped, rtp, cfg).join(eligible.select("gp_id"), "gp_id", "left_semi")
     day_keys = ["gp_id", "ggpass_id", "nickname", "aggregated_at"]
     if by_provider:
         day_keys.append("general_game_type")
     daily = scoped.groupBy(*day_keys).agg(
         F.sum("bet").alias("bet"), F.sum("ggr").alias("ggr"), F.sum("theo").alias("theo"))
-
-    nicknames = P.single_id_nicknames(play, cfg.history_start).select("nickname")
-    profile = P.latest_profile(play, cfg.history_start).select(
-        "gp_id", F.col("nickname").alias("p_nickname"), F.col("brand_id").alias("p_brand"),
-        F.col("site_id").alias("p_site"))
-    top = P.top_category(P.category_bet_totals(play, cfg.history_start, cfg.sites)).select(
-        "gp_id", "top_category")
-
-    rows = (daily.join(nicknames, "nickname", "left_semi")
-            .join(profile, "gp_id", "left")
-            .join(top, "gp_id", "left")
+    rows = (daily.join(lookups.nicknames, "nickname", "left_semi")
+            .join(lookups.profile, "gp_id", "left")
+            .join(lookups.top, "gp_id", "left")
             .select(week_start("aggregated_at").alias("game_week"), "ggpass_id",
                     F.col("p_nickname").alias("nickname"), F.col("p_brand").alias("brand_id"),
                     F.col("p_site").alias("site_id"), "top_category",
@@ -107,6 +111,21 @@ def weekly_kpi(play: DataFrame, eligible: DataFrame, rtp: DataFrame,
     return _finish_weekly(grouped).select(*cols)
 
 
+def weekly_kpi(play: DataFrame, eligible: DataFrame, rtp: DataFrame,
+               cfg: CampaignConfig = DEFAULT, by_provider: bool = False) -> DataFrame:
+    """Weekly theo, stake, GGR and days per user and account profile.
+
+    ``eligible`` holds the contactable ``gp_id`` values and ``rtp`` the
+    output of :func:`rtp_lookup`.  The profile (nickname, brand, site) comes
+    from each account's latest play day and the top category from its
+    largest total stake, both over the history window.  Only play rows whose
+    own nickname is carried by a single account count.  With
+    ``by_provider`` every provider is kept and becomes a group key.
+    """
+    scoped = report_scope(play, cfg, provider=not by_provider)
+    return weekly_from_scope(scoped, eligible, rtp, weekly_lookups(play, cfg), cfg, by_provider)
+
+
 def weekly_theo_per_user(play: DataFrame, rtp: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Weekly stake, GGR, theo and days per user, without audience rules."""
     scoped = report_scope(play, cfg).where(F.col("ggpass_id").isNotNull())

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from theolens.functions import ntz
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the first row under ``order``."""
@@ -32,7 +34,7 @@ def _newest() -> Column:
 
 def restrict_as_of(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Versions known at ``as_of``: dated at or before it; undated rows drop."""
-    return df.where(F.col("updated_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    return df.where(F.col("updated_at") <= ntz(as_of))
 
 
 def latest_consent(consent: DataFrame, channel: str | None = "Email",

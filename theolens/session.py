@@ -22,6 +22,7 @@ def build_session(app_name: str = "theolens", master: str | None = None,
     """A session with adaptive execution on and the UI off."""
     b = (SparkSession.builder.appName(app_name)
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
