@@ -15,8 +15,10 @@ Plan shape of :func:`weekly_kpi` (the largest job):
 3. rows are pre-aggregated per (account, user, own nickname, day) while
    still hash-partitioned by ``gp_id``, which collapses the game grain
    without another exchange;
-4. the nickname test, profile and top category then join the much smaller
-   daily account rows, and the final weekly aggregation shuffles only those.
+4. the nickname test (as each account's set of single-account nicknames),
+   profile and top category are all keyed by ``gp_id`` and join the much
+   smaller daily account rows on that same partitioning; only the final
+   weekly aggregation shuffles them again.
 """
 
 from __future__ import annotations
@@ -71,13 +73,16 @@ class WeeklyLookups:
     """Per-account lookups from the history window of play."""
 
     nicknames: DataFrame
+    account_nicknames: DataFrame
     profile: DataFrame
     top: DataFrame
 
 
 def weekly_lookups(play: DataFrame, cfg: CampaignConfig = DEFAULT) -> WeeklyLookups:
+    single = P.single_id_nicknames(play, cfg.history_start)
     return WeeklyLookups(
-        nicknames=P.single_id_nicknames(play, cfg.history_start).select("nickname"),
+        nicknames=single.select("nickname"),
+        account_nicknames=single.groupBy("gp_id").agg(F.collect_set("nickname").alias("_nicks")),
         profile=P.latest_profile(play, cfg.history_start).select(
             "gp_id", F.col("nickname").alias("p_nickname"), F.col("brand_id").alias("p_brand"),
             F.col("site_id").alias("p_site")),
@@ -95,8 +100,15 @@ def weekly_from_scope(scoped: DataFrame, eligible: DataFrame, rtp: DataFrame, lo
         day_keys.append("general_game_type")
     daily = scoped.groupBy(*day_keys).agg(
         F.sum("bet").alias("bet"), F.sum("ggr").alias("ggr"), F.sum("theo").alias("theo"))
-    rows = (daily.join(lookups.nicknames, "nickname", "left_semi")
-            .join(lookups.profile, "gp_id", "left")
+    if cfg.report_start >= cfg.history_start:
+        # A report row lies in the history window, so a single-account nickname on it
+        # belongs to the row's own account: test it with an account-keyed lookup that
+        # shares the gp_id partitioning of the profile and category joins.
+        named = (daily.join(lookups.account_nicknames, "gp_id", "inner")
+                 .where(F.array_contains("_nicks", F.col("nickname"))).drop("_nicks"))
+    else:
+        named = daily.join(lookups.nicknames, "nickname", "left_semi")
+    rows = (named.join(lookups.profile, "gp_id", "left")
             .join(lookups.top, "gp_id", "left")
             .select(week_start("aggregated_at").alias("game_week"), "ggpass_id",
                     F.col("p_nickname").alias("nickname"), F.col("p_brand").alias("brand_id"),
