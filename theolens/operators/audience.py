@@ -82,11 +82,13 @@ def gate_audit(player: DataFrame, h: Histories, cfg: CampaignConfig = DEFAULT) -
                       F.col("is_active").alias("w_active")))
 
     p = player.select("id", "gp_id", "account_id", "brand_id")
+    # The gp_id-keyed joins come last: they share one partitioning, which the
+    # distinct account list of the audience then reuses without a shuffle.
     joined = (p.join(consent, "id", "left")
+              .join(wallet, "account_id", "left")
               .join(limits, "gp_id", "left")
               .join(accounts, "gp_id", "left")
-              .join(status, "gp_id", "left")
-              .join(wallet, "account_id", "left"))
+              .join(status, "gp_id", "left"))
 
     def not_true(c: Column) -> Column:
         return ~F.coalesce(c, F.lit(False))

@@ -61,7 +61,7 @@ def materialise_points(users: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataF
     return with_features(above_floor(users, cfg.min_avg_theo)).checkpoint(eager=True)
 
 
-def _lookup(mapping: dict[int, object], key: Column) -> Column:
+def literal_lookup(mapping: dict[int, object], key: Column) -> Column:
     if not mapping:
         return F.lit(None)
     pairs = []
@@ -85,8 +85,8 @@ def rank_segments(labelled: DataFrame, cfg: CampaignConfig = DEFAULT,
 def apply_ranks(labelled: DataFrame, ranks: Sequence[SegmentRank]) -> DataFrame:
     raw = F.col("raw_cluster")
     return (labelled
-            .withColumn("cluster", _lookup({r.raw_cluster: r.cluster for r in ranks}, raw).cast("int"))
-            .withColumn("cb_amount", _lookup({r.raw_cluster: r.offer for r in ranks}, raw).cast("bigint")))
+            .withColumn("cluster", literal_lookup({r.raw_cluster: r.cluster for r in ranks}, raw).cast("int"))
+            .withColumn("cb_amount", literal_lookup({r.raw_cluster: r.offer for r in ranks}, raw).cast("bigint")))
 
 
 def segment(users: DataFrame, cfg: CampaignConfig = DEFAULT, k: int | None = None,

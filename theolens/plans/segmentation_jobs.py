@@ -216,8 +216,8 @@ def score_new_users(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DE
     live = sorted(seg.ranks, key=lambda r: r.raw_cluster)
     centres = [seg.fit.centres[r.raw_cluster] for r in live]
     scored = KM.assign(later, centres)
-    ranked = SG._lookup({i: r.cluster for i, r in enumerate(live)}, F.col("cluster"))
-    offer = SG._lookup({i: r.offer for i, r in enumerate(live)}, F.col("cluster"))
+    ranked = SG.literal_lookup({i: r.cluster for i, r in enumerate(live)}, F.col("cluster"))
+    offer = SG.literal_lookup({i: r.offer for i, r in enumerate(live)}, F.col("cluster"))
     return scored.select("ggpass_id", ranked.cast("int").alias("cluster"),
                          offer.cast("bigint").alias("cb_amount"), "distance")
 
