@@ -29,18 +29,25 @@ def play_dedup(stream: DataFrame, work: str) -> DataFrame:
     """Distinct play rows (all columns but ``loaded_at``), keeping the first arrival.
 
     Each micro-batch keeps its earliest copy of every row, drops rows already
-    stored by earlier batches (a NULL-safe anti-join) and appends the rest.
+    stored by earlier batches (a NULL-safe anti-join against only the play
+    days the batch touches - the store is partitioned by play day) and
+    appends the rest.
     """
-    store = AppendLog(os.path.join(work, "deduplicated_play"))
+    store = AppendLog(os.path.join(work, "deduplicated_play"), partition_by=["aggregated_at"])
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy(*CONTENT).agg(F.min("loaded_at").alias("loaded_at"))
+        first = batch.groupBy(*CONTENT).agg(F.min("loaded_at").alias("loaded_at")).persist()
+        # A batch spans a bounded number of play days; only those partitions can hold copies.
+        days = [r[0] for r in first.select("aggregated_at").distinct().collect()]
         prior = store.read(spark, exclude_batch=batch_id)
-        if prior is not None:
-            first = (first.alias("n").join(prior.select(*CONTENT).alias("p"),
-                                           null_safe_keys("n", "p", CONTENT), "left_anti"))
-        store.write(first.select(*CONTENT, "loaded_at"), batch_id)
+        if prior is not None and days:
+            earlier = prior.where(F.col("aggregated_at").isin(days)).select(*CONTENT)
+            fresh = first.alias("n").join(earlier.alias("p"), null_safe_keys("n", "p", CONTENT), "left_anti")
+        else:
+            fresh = first
+        store.write(fresh.select(*CONTENT, "loaded_at"), batch_id)
+        first.unpersist()
 
     run_available(stream, handle, os.path.join(work, "checkpoint"), output_mode="append")
     out = store.read(spark)
@@ -75,6 +82,7 @@ def late_arrivals(stream: DataFrame, work: str) -> DataFrame:
         if done is not None:
             fresh = fresh.join(done.select("load_day"), "load_day", "left_anti")
         closed.write(fresh, batch_id)
+        days.maybe_compact(spark, batch_id)
 
     run_available(agg, handle, os.path.join(work, "checkpoint"))
     return days.current(spark).select("load_day", "loaded_rows", "late_rows", "max_delay_days",
@@ -104,6 +112,8 @@ def daily_site_theo(stream: DataFrame, rtp: DataFrame, work: str,
             F.sum("bet").cast("double").alias("bet"), F.sum("theo").cast("double").alias("theo_win"),
             F.count(F.lit(1)).alias("accounts"), F.sum("rows").cast("bigint").alias("rows"))
         daily.write(days, batch_id)
+        fine.maybe_compact(spark, batch_id)
+        daily.maybe_compact(spark, batch_id)
 
     run_available(agg, handle, os.path.join(work, "checkpoint"))
     return daily.current(spark).select("aggregated_at", "site_id", "bet", "theo_win", "accounts", "rows")
@@ -150,6 +160,8 @@ def weekly_activity(stream: DataFrame, work: str, cfg: CampaignConfig = DEFAULT,
         changed = batch.select("game_week", "gp_id").distinct()
         current = fine.current(spark).join(changed, ["game_week", "gp_id"], "left_semi")
         weekly.write(weeks_of(current), batch_id)
+        fine.maybe_compact(spark, batch_id)
+        weekly.maybe_compact(spark, batch_id)
         newest = progress.log(spark).agg(F.max("max_loaded_at")).first()[0]
         if newest is None:
             return
