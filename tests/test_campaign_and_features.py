@@ -139,3 +139,16 @@ def test_segment_users_from_csv_export_round_trip(spark):
     written = spark.read.option("header", True).csv(os.path.join(out, "a", "segmented_users_csv"))
     ids = [r[0] for r in written.select("ggpass_id").collect()]
     assert ids == sorted(ids) and len(ids) == a.count()
+
+
+def test_end_to_end_equals_projection_of_users_built_from_play(spark):
+    """The pipeline's report row is the projection of the user list built straight from play."""
+    from theolens.plans import pipeline
+    out = tempfile.mkdtemp(prefix="theolens-e2e-")
+    run = pipeline.run_campaign(spark, sf_dir("sf0.01"), out)
+    users = SJ.segment_users_from_play(spark, sf_dir("sf0.01"))
+    assert_same_rows(rows_of(run.segments.users), rows_of(users, run.segments.users.columns))
+    assert_same_rows(rows_of(run.report), rows_of(C.campaign_report(users), run.report.columns))
+    for sub in ("audience", "weekly_kpi", "weekly_kpi_csv", "segmented_users", "segmented_users_csv",
+                "segment_summary_csv", "campaign_report_csv"):
+        assert os.path.isdir(os.path.join(out, sub))
