@@ -152,3 +152,28 @@ def test_end_to_end_equals_projection_of_users_built_from_play(spark):
     for sub in ("audience", "weekly_kpi", "weekly_kpi_csv", "segmented_users", "segmented_users_csv",
                 "segment_summary_csv", "campaign_report_csv"):
         assert os.path.isdir(os.path.join(out, sub))
+
+
+def test_offer_budget_by_brand_matches_a_direct_computation(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from theolens.plans import campaign_jobs as CJ
+    users = SJ.segment_users(spark, sf_dir("sf0.01"), out_dir=tempfile.mkdtemp(prefix="theolens-brand-")).collect()
+    got = {r["brand_id"]: r for r in CJ.offer_budget_by_brand(spark, sf_dir("sf0.01")).collect()}
+    assert sum(r["num_targeted_players"] for r in got.values()) == len(users)
+
+    def rnd(x, d=0):
+        return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-d), rounding=ROUND_HALF_UP))
+
+    for brand in {u["brand_id"] for u in users}:
+        us = [u for u in users if u["brand_id"] == brand]
+        n = len(us)
+        r = n * 0.3
+        adt = sum(u["avg_weekly_theo_win"] for u in us) / sum(u["avg_weekly_days_played"] for u in us)
+        avg_o = sum(u["cb_amount"] for u in us) / n
+        gross, cost = r * adt, r * avg_o * 0.55
+        row = got[brand]
+        assert row["num_targeted_players"] == n and row["responding_users"] == rnd(r)
+        assert abs(row["incremental_lift_total_theo"] - rnd(gross)) <= 1
+        assert abs(row["redeemed_offer_amount_cost"] - rnd(cost)) <= 1
+        assert abs(row["roi_pct"] - rnd((gross - cost) / cost, 2)) <= 0.011

@@ -80,12 +80,12 @@ def campaign_report(users: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFram
     )
 
 
-def campaign_report_by_segment(users: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """The projection per segment, with theo per day pooled within each segment."""
+def campaign_report_by(users: DataFrame, group_col: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """The projection per value of ``group_col``, with theo per day pooled within each group."""
     rate, conv, days = F.lit(cfg.redemption_rate), F.lit(cfg.cash_conversion), F.lit(cfg.lift_days)
     f = _figures(rate, conv, days)
-    return _inputs(users, ["cluster"]).select(
-        "cluster",
+    return _inputs(users, [group_col]).select(
+        group_col,
         F.col("_n").cast("bigint").alias("num_targeted_players"),
         _dbl(f["responders"]).alias("responding_users"),
         _dbl(f["adt"], 2).alias("adt_per_player"),
@@ -97,6 +97,11 @@ def campaign_report_by_segment(users: DataFrame, cfg: CampaignConfig = DEFAULT)
     )
 
 
+def campaign_report_by_segment(users: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """The projection per segment, with theo per day pooled within each segment."""
+    return campaign_report_by(users, "cluster", cfg)
+
+
 def campaign_sensitivity(users: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """The projection over a grid of redemption, conversion and lift assumptions.
 

@@ -59,3 +59,13 @@ def campaign_report_from_feed(spark: SparkSession, base_dir: str, cfg: CampaignC
     """Projection of the segmentation of the weekly KPI export."""
     users = SG.segment_users(SJ._segmentation(spark, base_dir, cfg))
     return C.campaign_report(users, cfg)
+
+
+def offer_budget_by_brand(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Projected responders, offer cost, lift and ROI of the export's segmentation per brand.
+
+    Users are counted under their first-seen brand, so each user is in exactly
+    one brand and the brand counts add up to the user list.
+    """
+    users = SG.segment_users(SJ._segmentation(spark, base_dir, cfg))
+    return C.campaign_report_by(users, "brand_id", cfg)
