@@ -57,7 +57,7 @@ def approx_segment_medians(spark: SparkSession, base_dir: str, cfg: CampaignConf
 
 def campaign_report_from_feed(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Projection of the segmentation of the weekly KPI export."""
-    users = SG.segment_users(SJ._segmentation(spark, base_dir, cfg))
+    users = SG.segment_users(SJ.export_segmentation(spark, base_dir, cfg))
     return C.campaign_report(users, cfg)
 
 
@@ -67,5 +67,5 @@ def offer_budget_by_brand(spark: SparkSession, base_dir: str, cfg: CampaignConfi
     Users are counted under their first-seen brand, so each user is in exactly
     one brand and the brand counts add up to the user list.
     """
-    users = SG.segment_users(SJ._segmentation(spark, base_dir, cfg))
+    users = SG.segment_users(SJ.export_segmentation(spark, base_dir, cfg))
     return C.campaign_report_by(users, "brand_id", cfg)

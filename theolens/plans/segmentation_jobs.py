@@ -127,8 +127,9 @@ def kmedians_cost_curve(spark: SparkSession, base_dir: str, cfg: CampaignConfig
     return KM.curve_frame(spark, fits)
 
 
-def _segmentation(spark: SparkSession, base_dir: str, cfg: CampaignConfig,
-                  row_filter: RowFilter | None = None) -> SG.Segmentation:
+def export_segmentation(spark: SparkSession, base_dir: str, cfg: CampaignConfig,
+                        row_filter: RowFilter | None = None) -> SG.Segmentation:
+    """Elbow-chosen, ranked and priced segments of the weekly KPI export's users."""
     return SG.segment(feed_users(spark, base_dir, row_filter), cfg)
 
 
@@ -143,12 +144,12 @@ def elbow_k(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -
 
 def auto_segment(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Ranked segment and raw label per user."""
-    return _segmentation(spark, base_dir, cfg).labelled.select("ggpass_id", "cluster", "raw_cluster")
+    return export_segmentation(spark, base_dir, cfg).labelled.select("ggpass_id", "cluster", "raw_cluster")
 
 
 def segment_centres(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Final centres of the chosen segmentation in ranked order."""
-    return SG.segment_centres(_segmentation(spark, base_dir, cfg))
+    return SG.segment_centres(export_segmentation(spark, base_dir, cfg))
 
 
 @dataclass(frozen=True)
@@ -186,7 +187,7 @@ def segment_users(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFA
 
 def segment_summary(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Per-segment summary of the export's segmentation."""
-    return SG.segment_summary(SG.segment_users(_segmentation(spark, base_dir, cfg)))
+    return SG.segment_summary(SG.segment_users(export_segmentation(spark, base_dir, cfg)))
 
 
 def segment_users_from_play(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
@@ -209,7 +210,7 @@ def _after(cfg: CampaignConfig) -> RowFilter:
 
 def score_new_users(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Later-period users scored against segments fitted on the earlier period."""
-    seg = _segmentation(spark, base_dir, cfg, _before(cfg))
+    seg = export_segmentation(spark, base_dir, cfg, _before(cfg))
     later = FT.cluster_features(feed_users(spark, base_dir, _after(cfg)), cfg.min_avg_theo)
     if seg.fit.degenerate:
         return spark.createDataFrame([], "ggpass_id STRING, cluster INT, cb_amount BIGINT, distance DOUBLE")
@@ -224,8 +225,8 @@ def score_new_users(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DE
 
 def segment_migration(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Counts of users moving between segments from one period to the next."""
-    before = SG.segment_users(_segmentation(spark, base_dir, cfg, _before(cfg)))
-    after = SG.segment_users(_segmentation(spark, base_dir, cfg, _after(cfg)))
+    before = SG.segment_users(export_segmentation(spark, base_dir, cfg, _before(cfg)))
+    after = SG.segment_users(export_segmentation(spark, base_dir, cfg, _after(cfg)))
     pairs = (before.select("ggpass_id", F.col("cluster").alias("cluster_before"))
              .join(after.select("ggpass_id", F.col("cluster").alias("cluster_after")), "ggpass_id"))
     return pairs.groupBy("cluster_before", "cluster_after").agg(F.count(F.lit(1)).alias("users"))
