@@ -20,7 +20,7 @@ from theolens.sources.schemas import WEEKLY_KPI_FEED
 
 
 def test_golden_campaign_row(spark):
-    """Four segments' published sizes and means give the published projection."""
+    """A four-segment list with known sizes, means and offers gives the expected projection row."""
     segments = [(1, 290, 37.83415115091096, 1.0904597701149426, 10),
                 (2, 233, 159.68388176632308, 1.9552728387492335, 20),
                 (3, 161, 242.53861518397662, 3.1338065661047025, 30),
