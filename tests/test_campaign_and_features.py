@@ -177,3 +177,20 @@ def test_offer_budget_by_brand_matches_a_direct_computation(spark):
         assert abs(row["incremental_lift_total_theo"] - rnd(gross)) <= 1
         assert abs(row["redeemed_offer_amount_cost"] - rnd(cost)) <= 1
         assert abs(row["roi_pct"] - rnd((gross - cost) / cost, 2)) <= 0.011
+
+
+def test_feed_issue_counts_and_quarantine(spark):
+    # Made-up export rows with each kind of fault, for the test.
+    rows = [
+        ("2025-12-01", "u-1", "u1", "n", "B", "S", "SLOT", "1", "0", "1,234.5", "2"),
+        ("2025-12-01", "u-1", "u1", "n", "B", "S", "SLOT", "1", "0", "1,234.5", "2"),
+        ("2025-12-02", "u-2", "u2", "n", "B", "S", "SLOT", "1", "0", "oops", "1.5"),
+        ("2025/12/08", "u-3", "u3", "n", "B", "S", "SLOT", "1", "0", "NA", ""),
+        ("2025-12-08", "u-4", "u4", "n", "B", "S", "SLOT", "1", "0", None, "abc"),
+    ]
+    feed = spark.createDataFrame(rows, WEEKLY_KPI_FEED)
+    counts = {r["issue"]: r["rows"] for r in FD.feed_issue_counts(feed).collect()}
+    assert counts == {"theo_missing": 2, "theo_grouped": 2, "theo_unreadable": 1, "days_unreadable": 2,
+                      "days_fractional": 1, "week_invalid": 2, "repeated_row": 1}
+    bad = {r["ggpass_id"] for r in FD.quarantine_rows(feed).collect()}
+    assert bad == {"u-2", "u-3"}
