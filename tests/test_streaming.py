@@ -53,7 +53,8 @@ def arriving(spark):
 
 
 @pytest.mark.parametrize("name", ["play_dedup_stream", "weekly_activity_stream", "consent_state_stream",
-                                  "weekly_kpi_stream", "late_arrival_stream"])
+                                  "weekly_kpi_stream", "late_arrival_stream", "audience_refresh_stream",
+                                  "daily_site_theo_stream"])
 def test_many_batches_and_restart_give_the_batch_answer(spark, arriving, name):
     from theolens.streaming import sources
     work = tempfile.mkdtemp(prefix="theolens-stream-")
@@ -93,3 +94,31 @@ def test_incremental_weekly_kpi_matches_batch_and_resumes(spark):
     assert_same_rows(rows_of(first), expected)
     again = J.weekly_kpi_incremental(spark, sf_dir("sf0.001"), cfg, work=work)
     assert_same_rows(rows_of(again), expected)
+
+
+def test_closed_weeks_and_days_are_emitted_once(spark, arriving):
+    """Over many batches each closed week/day is appended exactly once, and only once closed."""
+    from theolens.streaming import sources
+    from theolens.streaming.tables import AppendLog
+    work_w = tempfile.mkdtemp(prefix="theolens-closed-w-")
+    work_d = tempfile.mkdtemp(prefix="theolens-closed-d-")
+    original = sources.stream_table
+
+    def limited(spark_, base, table, max_files_per_trigger=None):
+        return original(spark_, base, table, max_files_per_trigger=7)
+
+    J.stream_table = limited
+    try:
+        J.weekly_activity_stream(spark, arriving, work=work_w)
+        days = J.late_arrival_stream(spark, arriving, work=work_d)
+    finally:
+        J.stream_table = original
+    weeks = AppendLog(os.path.join(work_w, "closed_weeks")).read(spark)
+    keys = weeks.groupBy("game_week", "gp_id").count()
+    assert weeks.count() > 0 and keys.where("count > 1").count() == 0
+    newest = read_table(spark, arriving, "casino_play").agg(F.max("loaded_at")).first()[0]
+    assert weeks.where(F.date_add("game_week", 14).cast("timestamp_ntz") > F.lit(newest.isoformat(" "))
+                       .cast("timestamp_ntz")).count() == 0
+    closed = AppendLog(os.path.join(work_d, "closed_load_days")).read(spark)
+    assert closed.groupBy("load_day").count().where("count > 1").count() == 0
+    assert closed.count() == days.count() - 1
