@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from theolens.llm.decontaminate import find_benchmark
 from theolens.llm.line_dedup import drop_boilerplate
+from theolens.llm.mixture import mix_sources
 from theolens.llm.ngram_join import ngram_join
+from theolens.llm.quality_rules import learn_quality, score_quality
+from theolens.llm.sampling import remainder
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -26,3 +30,18 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that contain benchmark items, verbatim or with other numbers and names."""
     return find_benchmark(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text quality, learned from the labels outside one fold in five."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    model = learn_quality(docs, labels.filter(remainder("doc_id", 5) != 0))
+    scored = score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many copies of each document a mix by source weight takes."""
+    mixed = mix_sources(_table(spark, base_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "rate")
