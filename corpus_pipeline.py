@@ -17,11 +17,12 @@ from theolens.llm.mixture import mix_sources
 from theolens.llm.ngram_join import ngram_join
 from theolens.llm.quality_rules import learn_quality, score_quality
 from theolens.llm.sampling import remainder
-from theolens.llm.storage import saved
+from theolens.llm.storage import light, saved
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id").alias("gone")), F.col("doc_id") == F.col("gone"), "left_anti")
+    gone = light(saved(ids.select(F.col("doc_id").alias("gone")).distinct(), "dropped"))
+    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

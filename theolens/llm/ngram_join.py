@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from theolens.llm.components import components
-from theolens.llm.storage import saved
+from theolens.llm.storage import light, saved
 from theolens.llm.words import Codes, mixed, ngrams
 
 #: n-grams per block of a large bucket: bounds the memory of a comparison.
@@ -200,7 +200,8 @@ def ngram_join(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: floa
                # Bands that gather the same texts need one comparison: the earliest band's.
                .groupBy("texts", "size", "x", "y").agg(F.min_by("bucket", "band").alias("bucket")))
     chosen = saved(meets.join(buckets.select("bucket", "size"), "bucket").select("rep", "bucket", "size"), "buckets")
-    sets = (known.join(chosen.select("rep").distinct(), F.col("id") == F.col("rep"), "left_semi")
+    wanted = light(saved(chosen.select("rep").distinct(), "candidates"))
+    sets = (known.join(wanted, F.col("id") == F.col("rep"), "left_semi")
             .dropDuplicates(["id"]).mapInPandas(_sets(n), "id long, grams binary"))
     held = saved(first.join(sets, F.col("rep") == F.col("id")).select("rep", "copies", "bands", "grams"), "ngram-sets")
     blocks = F.ceil(F.col("size") / BLOCK_NGRAMS).cast("int")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from theolens.session import work_dir
 
@@ -16,3 +17,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def light(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A stored table of ids, to be sent to every executor if it has at most ``most`` rows.
+
+    The large side of a join then stays where it is; with more ids, both sides
+    are shuffled.
+    """
+    return F.broadcast(ids) if ids.count() <= most else ids
