@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theolens.llm.decontaminate import find_benchmark
+from theolens.llm.language import identify_language, learn_language
 from theolens.llm.line_dedup import drop_boilerplate
 from theolens.llm.mixture import mix_sources
 from theolens.llm.ngram_join import ngram_join
 from theolens.llm.quality_rules import learn_quality, score_quality
 from theolens.llm.sampling import remainder
+from theolens.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -45,3 +47,19 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many copies of each document a mix by source weight takes."""
     mixed = mix_sources(_table(spark, base_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "rate")
+
+
+def toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels outside one fold in four."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    learned = remainder("doc_id", 4) != 2
+    scored = score_toxicity(docs, learn_toxicity(docs.filter(learned), labels.filter(learned)))
+    return scored.select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's language, learned from the documents outside one fold in four."""
+    docs = _table(spark, base_dir, "documents")
+    found = identify_language(docs, learn_language(docs.filter(remainder("doc_id", 4) != 2)))
+    return found.select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
