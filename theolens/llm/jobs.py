@@ -13,6 +13,11 @@ from theolens.llm.ngram_join import ngram_join
 from theolens.llm.quality_rules import learn_quality, score_quality
 from theolens.llm.sampling import remainder
 from theolens.llm.toxicity import learn_toxicity, score_toxicity
+from theolens.llm.url_filter import judge_urls
+from theolens.llm.vector_search import top_k
+
+#: Sites and sections known to be unwanted or wanted.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -63,3 +68,13 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents")
     found = identify_language(docs, learn_language(docs.filter(remainder("doc_id", 4) != 2)))
     return found.select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return top_k(_table(spark, base_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether to fetch or keep each page, from its URL alone."""
+    return judge_urls(_table(spark, base_dir, "pages"), URL_RULES)

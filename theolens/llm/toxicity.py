@@ -100,8 +100,8 @@ def telling(texts: list[np.ndarray], toxic: np.ndarray, most: int) -> tuple[np.n
     return names[kept], has
 
 
-def fit_toxicity(texts: list[np.ndarray], toxic: np.ndarray, prior: float, members: int = 3, features: int = 300,
-                 penalty: float = 1e-3, seed: int = 5) -> ToxicityModel:
+def fit_toxicity(texts: list[np.ndarray], toxic: np.ndarray, prior: float, members: int = 3, features: int = 500,
+                 penalty: float = 5e-3, seed: int = 5) -> ToxicityModel:
     """The mean of several classifiers, each trained on its own part of the unlabelled texts.
 
     A text is the array of its features' hashes.  Without confirmed or unlabelled
@@ -129,9 +129,10 @@ def _found(known: set[int] | None):
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 3_000, most_unlabelled: int = 20_000,
                    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """A model from at most ``most_toxic`` confirmed and ``most_unlabelled`` other documents.
+    """A model from at most ``most_toxic`` confirmed and ``most_unlabelled`` documents of any kind.
 
-    Both are chosen by a hash of their ids.  Features are those of at least one in
+    Both are chosen by a hash of their ids; a confirmed text may be among the
+    unlabelled ones too, as they stand for the whole corpus.  Features are those of at least one in
     a hundred confirmed texts, and of four.  The class prior is the share of toxic
     texts among all labelled ones; labels have no other use.
     """
@@ -139,7 +140,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 3_000,
     seen = known.agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).first()
     prior = ((seen.toxic or 0) + 0.5) / (seen.n + 1)
     toxic = first_by_hash(known.filter("label = 1").select("of"), "of", most_toxic)
-    other = first_by_hash(docs.select(F.col(id_col).alias("of")).join(toxic, "of", "left_anti"), "of", most_unlabelled)
+    other = first_by_hash(docs.select(F.col(id_col).alias("of")), "of", most_unlabelled)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def collected(ids: DataFrame, known: set[int] | None) -> list[np.ndarray]:
@@ -150,8 +151,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 3_000,
     confirmed = collected(toxic, None)
     names, often = np.unique(np.concatenate([np.zeros(0, np.uint64), *confirmed]), return_counts=True)
     names = names[often >= max(4, len(confirmed) / 100)]
-    confirmed = [x[np.isin(x, names)] for x in confirmed]
-    sets = confirmed + collected(other, {x & ~1 for x in names.tolist()})
+    common = set(names.tolist())
+    confirmed = [np.array([y for y in x.tolist() if y in common], np.uint64) for x in confirmed]
+    sets = confirmed + collected(other, {x & ~1 for x in common})
     return fit_toxicity(sets or [names], np.arange(max(len(sets), 1)) < len(confirmed), prior)
 
 
