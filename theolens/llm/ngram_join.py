@@ -34,7 +34,7 @@ def choose_bands(threshold: float, recall: float, max_hashes: int = 100) -> tupl
     fitting = []
     for rows in range(1, max_hashes + 1):
         same = threshold ** rows
-        bands = 1 if same >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - same))
+        bands = 1 if same == 1 else math.ceil(math.log(1 - recall) / math.log1p(-same))
         if bands * rows <= max_hashes:
             fitting.append((bands, rows))
     if not fitting:
