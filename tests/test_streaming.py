@@ -76,24 +76,36 @@ def test_many_batches_and_restart_give_the_batch_answer(spark, arriving, name):
     assert_matches_sql(first, duck("sf0.001"), REFERENCE_SQL[name])
 
 
-def test_incremental_weekly_kpi_matches_batch_and_resumes(spark):
-    """Load days applied one at a time equal the batch table; a rerun resumes without change.
-
-    The report period starts later here only to keep the number of daily
-    batches small; the batch job is run with the same configuration.
-    """
+def test_incremental_weekly_kpi_follows_each_load_day(spark):
+    """After each of several load days the table equals the weekly job over all play loaded so far."""
     import datetime as dt
 
     from theolens.config import DEFAULT
-    from theolens.plans.common import weekly_table
-    cfg = DEFAULT.with_(report_start=dt.date(2026, 1, 5))
-    work = tempfile.mkdtemp(prefix="theolens-incr-")
-    first = J.weekly_kpi_incremental(spark, sf_dir("sf0.001"), cfg, work=work)
-    expected = rows_of(weekly_table(spark, sf_dir("sf0.001"), cfg), first.columns)
-    assert len(expected) > 0
-    assert_same_rows(rows_of(first), expected)
-    again = J.weekly_kpi_incremental(spark, sf_dir("sf0.001"), cfg, work=work)
-    assert_same_rows(rows_of(again), expected)
+    from theolens.functions import ntz
+    from theolens.operators import kpi as K
+    from theolens.plans.common import audience
+    from theolens.streaming import weekly as W
+    base, work = sf_dir("sf0.001"), tempfile.mkdtemp(prefix="theolens-incr-")
+    play, rtp = read_table(spark, base, "casino_play"), K.rtp_lookup(read_table(spark, base, "game_rtp_daily"))
+    eligible = audience(spark, base)
+    counted = K.report_scope(play).where("nickname IS NOT NULL").join(eligible, "gp_id", "left_semi")
+    known = counted.where(F.col("loaded_at") < ntz(dt.datetime(2025, 12, 5))).orderBy("loaded_at", "gp_id").first()
+    # Made-up play: another account turns up under a known nickname, so that its groups no longer qualify; and a row
+    # for an old week arrives late.
+    arrives = [F.lit(-1).cast("long").alias("gp_id") if c == "gp_id" else ntz(dt.datetime(2025, 12, 6, 3)).alias(c)
+               if c == "loaded_at" else F.col(c) for c in play.columns]
+    play = play.unionByName(play.where((F.col("nickname") == known["nickname"]) & (F.col("gp_id") == known["gp_id"]))
+                            .limit(1).select(*arrives))
+    late = counted.where(F.col("loaded_at") < ntz(dt.datetime(2025, 12, 3))).orderBy("gp_id").limit(1).select(*[
+        ntz(dt.datetime(2025, 12, 8, 3)).alias(c) if c == "loaded_at" else F.col(c) for c in play.columns])
+    play = play.unionByName(late)
+    seen = []
+    for end in (dt.datetime(2025, 12, 6), dt.datetime(2025, 12, 7), dt.datetime(2025, 12, 9)):
+        so_far = play.where(F.col("loaded_at") < ntz(end))
+        got = W.weekly_kpi_by_load_day(so_far, J._maintainer(spark, base, DEFAULT, work), work)
+        assert_same_rows(rows_of(got), rows_of(K.weekly_kpi(so_far, eligible, rtp), got.columns))
+        seen.append({tuple(r[k] for k in K.WEEKLY_KEYS) for r in got.collect()})
+    assert seen[0] - seen[1] and seen[2]
 
 
 def test_closed_weeks_and_days_are_emitted_once(spark, arriving):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 # Text tokens that mean "no value" in the weekly KPI export (compared in lower case).
 MISSING_TOKENS = ("", "na", "n/a", "null", "nan")
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -75,10 +76,15 @@ def is_missing_token(c: str | Column) -> Column:
 
 
 def parse_number(c: str | Column) -> Column:
-    """Read text as a double, NULL when it is not a number."""
-    return _col(c).try_cast("double")
+    """Read decimal text as a finite double, NULL when it is anything else.
+
+    The text is tested first, because a cast also takes suffixes and names
+    such as ``1d`` and ``inf``.
+    """
+    number = F.when(_col(c).rlike(NUMBER), _col(c).try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_grouped_number(c: str | Column) -> Column:
     """Read text with thousands separators (``"12,345.67"``) as a double."""
-    return F.regexp_replace(_col(c), ",", "").try_cast("double")
+    return parse_number(F.regexp_replace(_col(c), ",", ""))

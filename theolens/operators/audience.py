@@ -168,6 +168,6 @@ def audience_by_brand(audit: DataFrame) -> DataFrame:
 
 def audience_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Accounts that joined (only in ``after``) or left (only in ``before``)."""
-    joined = after.join(before, "gp_id", "left_anti").withColumn("change", F.lit("joined"))
-    left = before.join(after, "gp_id", "left_anti").withColumn("change", F.lit("left"))
-    return joined.unionByName(left)
+    both = before.select("gp_id", F.lit(False).alias("now")).unionByName(after.select("gp_id", F.lit(True).alias("now")))
+    changed = both.groupBy("gp_id").agg(F.min("now").alias("now"), F.max("now").alias("ever")).where("now = ever")
+    return changed.select("gp_id", F.when(F.col("now"), "joined").otherwise("left").alias("change"))

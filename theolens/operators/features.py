@@ -22,6 +22,15 @@ def _first_seen(c: str) -> Column:
     return F.min_by(v, F.when(v.isNotNull(), order)).alias(c)
 
 
+def _total(c: str) -> Column:
+    """The sum of a column, added in decimal: in doubles, its last digit would depend on the order of the rows."""
+    return F.sum(F.col(c).cast("decimal(28,12)")).cast("double")
+
+
+def _mean(c: str) -> Column:
+    return F.try_divide(_total(c), F.count(c))
+
+
 def user_frame(weekly: DataFrame) -> DataFrame:
     """One row per user id (NULL ids dropped) with means, totals and attributes.
 
@@ -30,11 +39,11 @@ def user_frame(weekly: DataFrame) -> DataFrame:
     """
     rows = weekly.where(F.col("ggpass_id").isNotNull())
     agg = rows.groupBy("ggpass_id").agg(
-        F.avg("theo_win").alias("avg_weekly_theo_win"),
-        F.avg("days_played").alias("avg_weekly_days_played"),
-        F.avg("adt").alias("avg_weekly_adt"),
-        F.sum("theo_win").alias("overall_theo_win"),
-        F.sum("days_played").alias("overall_days_played"),
+        _mean("theo_win").alias("avg_weekly_theo_win"),
+        _mean("days_played").alias("avg_weekly_days_played"),
+        _mean("adt").alias("avg_weekly_adt"),
+        _total("theo_win").alias("overall_theo_win"),
+        _total("days_played").alias("overall_days_played"),
         *[_first_seen(c) for c in ATTRIBUTES],
     )
     return agg.withColumn("overall_adt", ratio_or_zero("overall_theo_win", "overall_days_played"))

@@ -29,8 +29,7 @@ def _theo_missing() -> F.Column:
 
 
 def _days_parsed() -> F.Column:
-    d = parse_number("days_played")
-    return F.when(~F.isnan(d), d)
+    return parse_number("days_played")
 
 
 def clean_feed(feed: DataFrame) -> DataFrame:

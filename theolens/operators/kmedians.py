@@ -125,12 +125,11 @@ def assign(points: DataFrame, centres: Sequence[Centre],
 
 
 def cluster_stats(assigned: DataFrame, group_cols: Sequence[str],
-                  features: Sequence[str] = FEATURES, input_rows: int | None = None) -> DataFrame:
+                  features: Sequence[str] = FEATURES) -> DataFrame:
     """Members, summed distance and exact median of each feature per group."""
     return grouped_medians(
         assigned, group_cols, features,
-        extra_aggs=[F.count(F.lit(1)).alias("members"), F.sum("distance").alias("cost")],
-        input_rows=input_rows)
+        extra_aggs=[F.count(F.lit(1)).alias("members"), F.sum("distance").alias("cost")])
 
 
 def allclose(new: Sequence[Centre], old: Sequence[Centre], atol: float, rtol: float) -> bool:
@@ -171,7 +170,7 @@ def fit_many(points: DataFrame, ks: Iterable[int], max_iter: int = 100, seed: in
         if not active:
             break
         stats = cluster_stats(assign_many(points.select(*features), active, features),
-                              ["k", "cluster"], features, input_rows=n * len(active))
+                              ["k", "cluster"], features)
         by_k: dict[int, dict[int, tuple]] = {}
         for r in stats.collect():
             by_k.setdefault(r["k"], {})[r["cluster"]] = r
@@ -239,10 +238,9 @@ def refine_to_fixpoint(points: DataFrame, centres: Sequence[Centre], max_rounds:
     """
     current = [tuple(map(float, c)) for c in centres]
     k = len(current)
-    n = points.count()
     for _ in range(max_rounds):
         assigned = assign(points, current, features)
-        stats = cluster_stats(assigned, ["cluster"], features, input_rows=n)
+        stats = cluster_stats(assigned, ["cluster"], features)
         rows = {r["cluster"]: r for r in stats.collect()}
         empty = [c for c in range(k) if c not in rows]
         if empty:

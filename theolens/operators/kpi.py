@@ -78,8 +78,9 @@ class WeeklyLookups:
     top: DataFrame
 
 
-def weekly_lookups(play: DataFrame, cfg: CampaignConfig = DEFAULT) -> WeeklyLookups:
-    single = P.single_id_nicknames(play, cfg.history_start)
+def weekly_lookups(play: DataFrame, cfg: CampaignConfig = DEFAULT, named: DataFrame | None = None) -> WeeklyLookups:
+    """Lookups from ``play``; nicknames from ``named`` instead, where ``play`` lacks some of their accounts."""
+    single = P.single_id_nicknames(play if named is None else named, cfg.history_start)
     return WeeklyLookups(
         nicknames=single.select("nickname"),
         account_nicknames=single.groupBy("gp_id").agg(F.collect_set("nickname").alias("_nicks")),
@@ -135,7 +136,10 @@ def weekly_kpi(play: DataFrame, eligible: DataFrame, rtp: DataFrame,
     ``by_provider`` every provider is kept and becomes a group key.
     """
     scoped = report_scope(play, cfg, provider=not by_provider)
-    return weekly_from_scope(scoped, eligible, rtp, weekly_lookups(play, cfg), cfg, by_provider)
+    # Only accounts with weekly rows need a profile and a category; a nickname's other accounts matter, though.
+    owners = scoped.select("gp_id").distinct().join(eligible.select("gp_id"), "gp_id", "left_semi")
+    lookups = weekly_lookups(play.join(owners, "gp_id", "left_semi"), cfg, named=play)
+    return weekly_from_scope(scoped, eligible, rtp, lookups, cfg, by_provider)
 
 
 def weekly_theo_per_user(play: DataFrame, rtp: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:

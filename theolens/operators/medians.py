@@ -26,23 +26,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
-DEFAULT_MARGIN = 3
-# Inputs with at most this many rows may sort each group's values in one task.
-SMALL_INPUT_ROWS = 2_000_000
+DEFAULT_MARGIN = 5
 
 
 def _pick(rank: Column, below: Column, eq_lo: Column, inside: Column, eq_hi: Column,
           lo: Column, hi: Column) -> Column:
-    """The value of 0-based ``rank`` in the group's sorted order."""
+    """The value of 0-based ``rank`` in the group's sorted order; fails if the bracket misses it."""
     c1 = below + eq_lo
     c2 = c1 + F.size(inside)
-    return (F.when(rank < below, F.lit(None))
+    missed = F.raise_error(F.lit("the quantile bracket misses the median: use a larger margin")).cast("double")
+    return (F.when(rank < below, missed)
             .when(rank < c1, lo)
             .when(rank < c2, F.element_at(inside, (rank - c1 + 1).cast("int")))
-            .when(rank < c2 + eq_hi, hi))
+            .when(rank < c2 + eq_hi, hi)
+            .otherwise(missed))
 
 
-def grouped_exact_medians(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],
+def grouped_medians(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],
                           extra_aggs: Sequence[Column] = (), accuracy: int = DEFAULT_ACCURACY,
                           margin: int = DEFAULT_MARGIN) -> DataFrame:
     """Group columns, ``extra_aggs`` and ``median_<col>`` for each value column.
@@ -82,31 +82,3 @@ def grouped_exact_medians(df: DataFrame, group_cols: Sequence[str], value_cols:
         medians.append(F.when(n > 0, (low + high) / 2).alias(f"median_{v}"))
     keep = [c for c in first.columns if not c.startswith("_")]
     return out.select(*keep, *medians)
-
-
-def grouped_sorted_medians(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],
-                           extra_aggs: Sequence[Column] = ()) -> DataFrame:
-    """Exact medians in one pass by sorting each group's values.
-
-    Only for inputs whose total row count has been checked against
-    :data:`SMALL_INPUT_ROWS`: a group's values are held by one task.
-    """
-    first = df.groupBy(*group_cols).agg(
-        *extra_aggs, *[F.sort_array(F.collect_list(v)).alias(f"_s{i}") for i, v in enumerate(value_cols)])
-    medians = []
-    for i, v in enumerate(value_cols):
-        arr = F.col(f"_s{i}")
-        n = F.size(arr)
-        low = F.element_at(arr, (F.floor((n - 1) / 2) + 1).cast("int"))
-        high = F.element_at(arr, (F.floor(n / 2) + 1).cast("int"))
-        medians.append(F.when(n > 0, (low + high) / 2).alias(f"median_{v}"))
-    keep = [c for c in first.columns if not c.startswith("_s")]
-    return first.select(*keep, *medians)
-
-
-def grouped_medians(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str],
-                    extra_aggs: Sequence[Column] = (), input_rows: int | None = None) -> DataFrame:
-    """Exact grouped medians; the one-pass sort only when ``input_rows`` is known to be small."""
-    if input_rows is not None and input_rows <= SMALL_INPUT_ROWS:
-        return grouped_sorted_medians(df, group_cols, value_cols, extra_aggs)
-    return grouped_exact_medians(df, group_cols, value_cols, extra_aggs)

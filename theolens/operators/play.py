@@ -72,9 +72,11 @@ def latest_profile(play: DataFrame, history_start: dt.date) -> DataFrame:
     Rows on the latest day are ordered by site, brand, nickname and user id
     (exact text, NULL last) and the first is taken.
     """
-    scoped = since(play, history_start)
+    # An account has few profiles, so the history is reduced to their last days before anything is ranked.
+    profiles = since(play, history_start).groupBy("gp_id", "ggpass_id", "nickname", "brand_id", "site_id").agg(
+        F.max("aggregated_at").alias("aggregated_at"))
     best = latest_per_key(
-        scoped, ["gp_id"],
+        profiles, ["gp_id"],
         [F.col("aggregated_at").desc(), F.col("site_id").asc_nulls_last(),
          F.col("brand_id").asc_nulls_last(), F.col("nickname").asc_nulls_last(),
          F.col("ggpass_id").asc_nulls_last()],

@@ -19,7 +19,7 @@ from theolens.config import DEFAULT, CampaignConfig
 from theolens.functions import offer_amount
 from theolens.operators import kmedians as KM
 from theolens.operators.features import ATTRIBUTES, above_floor, with_features
-from theolens.operators.medians import grouped_exact_medians
+from theolens.operators.medians import grouped_medians
 from theolens.session import checkpoint_root
 
 SEGMENT_USER_COLUMNS = (
@@ -125,7 +125,7 @@ def segment_centres(seg: Segmentation) -> DataFrame:
 
 def segment_summary(users: DataFrame, cb_col: str = "cb_amount") -> DataFrame:
     """Per segment: theo and days mean, exact median, min and max; size; offer."""
-    out = grouped_exact_medians(
+    out = grouped_medians(
         users, ["cluster"], ["avg_weekly_theo_win", "avg_weekly_days_played"],
         extra_aggs=[
             F.avg("avg_weekly_theo_win").alias("theo_mean"),

@@ -73,28 +73,22 @@ QUALIFY row_number() OVER (PARTITION BY game_code
     ORDER BY updated_at DESC NULLS LAST, game_rtp DESC NULLS LAST) = 1"""
 
 
+def _listed(key: str, column: str, snapshot: str, condition: str) -> str:
+    """Whether a registration's key and brand are among a snapshot's rows that meet a condition."""
+    return f"coalesce(({key}, brand_id) IN (SELECT ({column}, brand_id) FROM ({snapshot}) WHERE {condition}), false)"
+
+
 def gate_audit_sql(as_of: dt.datetime | None = None) -> str:
     return f"""
-WITH c AS ({latest_consent_sql(as_of)}),
-l AS ({latest_game_limit_sql(as_of)}),
-a AS ({latest_account_sql(as_of)}),
-s AS ({latest_account_status_sql(as_of)}),
-w AS ({latest_wallet_sql(as_of)}),
-g AS (
-  SELECT p.id, p.gp_id, p.brand_id,
-         coalesce(c.is_marketing_consent, false) AS consent_ok,
-         NOT coalesce(l.casino, false) AND NOT coalesce(l.slot, false)
-           AND NOT coalesce(l.livedealer, false) AS limits_ok,
-         NOT coalesce(a.is_self_excluded, false) AS exclusion_ok,
-         coalesce(a.is_promotion_enabled, true) AS promotion_ok,
-         coalesce(s.status = 'ACTIVE', false) AS status_ok,
-         coalesce(w.is_active, false) AS wallet_ok
-  FROM player_link p
-  LEFT JOIN c ON c.player_id = p.id AND c.brand_id = p.brand_id
-  LEFT JOIN l ON l.gp_id = p.gp_id AND l.brand_id = p.brand_id
-  LEFT JOIN a ON a.gp_id = p.gp_id AND a.brand_id = p.brand_id
-  LEFT JOIN s ON s.gp_id = p.gp_id AND s.brand_id = p.brand_id
-  LEFT JOIN w ON w.account_id = p.account_id AND w.brand_id = p.brand_id)
+WITH g AS (
+  SELECT id, gp_id, brand_id,
+         {_listed("id", "player_id", latest_consent_sql(as_of), "is_marketing_consent")} AS consent_ok,
+         NOT {_listed("gp_id", "gp_id", latest_game_limit_sql(as_of), "casino OR slot OR livedealer")} AS limits_ok,
+         NOT {_listed("gp_id", "gp_id", latest_account_sql(as_of), "is_self_excluded")} AS exclusion_ok,
+         NOT {_listed("gp_id", "gp_id", latest_account_sql(as_of), "NOT is_promotion_enabled")} AS promotion_ok,
+         {_listed("gp_id", "gp_id", latest_account_status_sql(as_of), "status = 'ACTIVE'")} AS status_ok,
+         {_listed("account_id", "account_id", latest_wallet_sql(as_of), "is_active")} AS wallet_ok
+  FROM player_link)
 SELECT *, consent_ok AND limits_ok AND exclusion_ok AND promotion_ok AND status_ok AND wallet_ok AS passes
 FROM g"""
 

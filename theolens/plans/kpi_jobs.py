@@ -28,8 +28,9 @@ def weekly_kpi(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT
     """
     out = out_dir or work_dir(spark, "weekly-kpi")
     table = os.path.join(out, "weekly_kpi")
-    weekly_table(spark, base_dir, cfg).write.mode("overwrite").partitionBy("game_week").parquet(table)
-    stored = spark.read.parquet(table).select(*K.WEEKLY_COLUMNS)
+    weekly = weekly_table(spark, base_dir, cfg)
+    weekly.write.mode("overwrite").partitionBy("game_week").parquet(table)
+    stored = spark.read.schema(weekly.schema).parquet(table).select(*K.WEEKLY_COLUMNS)
     write_csv(stored, os.path.join(out, "weekly_kpi_csv"))
     return stored
 

@@ -54,9 +54,9 @@ def run_campaign(spark: SparkSession, base_dir: str, out_dir: str,
     play = read_table(spark, base_dir, "casino_play")
     rtp = K.rtp_lookup(read_table(spark, base_dir, "game_rtp_daily"), cfg)
     weekly_path = os.path.join(out_dir, "weekly_kpi")
-    (K.weekly_kpi(play, audience, rtp, cfg)
-     .write.mode("overwrite").partitionBy("game_week").parquet(weekly_path))
-    weekly = spark.read.parquet(weekly_path).select(*K.WEEKLY_COLUMNS)
+    weekly = K.weekly_kpi(play, audience, rtp, cfg)
+    weekly.write.mode("overwrite").partitionBy("game_week").parquet(weekly_path)
+    weekly = spark.read.schema(weekly.schema).parquet(weekly_path).select(*K.WEEKLY_COLUMNS)
     write_csv(weekly, os.path.join(out_dir, "weekly_kpi_csv"))
 
     users = FT.user_frame(FD.typed_weekly_rows(weekly))

@@ -41,9 +41,18 @@ def play_users(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT
     return FT.user_frame(FD.typed_weekly_rows(weekly_table(spark, base_dir, cfg)))
 
 
-def kpi_feed_clean(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Typed weekly KPI rows with weekly theo per day."""
-    return clean_rows(spark, base_dir).select(*FD.FEED_COLUMNS)
+def kpi_feed_clean(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
+                   export_csv: str | None = None) -> DataFrame:
+    """Typed weekly KPI rows with weekly theo per day, from the table or from CSV files."""
+    return clean_rows(spark, base_dir, export_csv).select(*FD.FEED_COLUMNS)
+
+
+def import_kpi_exports(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The rows of all weekly KPI exports under a folder of CSV files, stored as one table."""
+    table = os.path.join(out_dir or work_dir(spark, "kpi-import"), "weekly_kpi_feed")
+    rows = read_kpi_csv(spark, csv_dir)
+    rows.write.mode("overwrite").parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 def kpi_feed_validation(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
@@ -200,18 +209,18 @@ def segment_summary_from_play(spark: SparkSession, base_dir: str, cfg: CampaignC
     return SG.segment_summary(segment_users_from_play(spark, base_dir, cfg))
 
 
-def _before(cfg: CampaignConfig) -> RowFilter:
+def before_split(cfg: CampaignConfig) -> RowFilter:
     return lambda df: df.where(F.col("game_week") < F.lit(cfg.period_split))
 
 
-def _after(cfg: CampaignConfig) -> RowFilter:
+def after_split(cfg: CampaignConfig) -> RowFilter:
     return lambda df: df.where(F.col("game_week") >= F.lit(cfg.period_split))
 
 
 def score_new_users(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Later-period users scored against segments fitted on the earlier period."""
-    seg = export_segmentation(spark, base_dir, cfg, _before(cfg))
-    later = FT.cluster_features(feed_users(spark, base_dir, _after(cfg)), cfg.min_avg_theo)
+    seg = export_segmentation(spark, base_dir, cfg, before_split(cfg))
+    later = FT.cluster_features(feed_users(spark, base_dir, after_split(cfg)), cfg.min_avg_theo)
     if seg.fit.degenerate:
         return spark.createDataFrame([], "ggpass_id STRING, cluster INT, cb_amount BIGINT, distance DOUBLE")
     live = sorted(seg.ranks, key=lambda r: r.raw_cluster)
@@ -225,8 +234,8 @@ def score_new_users(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DE
 
 def segment_migration(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Counts of users moving between segments from one period to the next."""
-    before = SG.segment_users(export_segmentation(spark, base_dir, cfg, _before(cfg)))
-    after = SG.segment_users(export_segmentation(spark, base_dir, cfg, _after(cfg)))
+    before = SG.segment_users(export_segmentation(spark, base_dir, cfg, before_split(cfg)))
+    after = SG.segment_users(export_segmentation(spark, base_dir, cfg, after_split(cfg)))
     pairs = (before.select("ggpass_id", F.col("cluster").alias("cluster_before"))
              .join(after.select("ggpass_id", F.col("cluster").alias("cluster_after")), "ggpass_id"))
     return pairs.groupBy("cluster_before", "cluster_after").agg(F.count(F.lit(1)).alias("users"))

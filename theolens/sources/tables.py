@@ -11,9 +11,13 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from theolens.sources.schemas import SCHEMAS, WEEKLY_KPI_FEED
 
+#: Quotes are doubled and outer spaces kept, so that text comes back as it was.
+CSV_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
@@ -38,11 +42,26 @@ class Tables:
 
 
 def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a weekly KPI export written as CSV with a header, all columns as text."""
-    return (spark.read.schema(WEEKLY_KPI_FEED)
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .csv(path))
+    """Read a weekly KPI export of one or more CSV files, all columns as text.
+
+    Columns are matched by each file's own header line, in any order and case.
+    Values stay as written; an empty field is NULL and ``""`` is empty text.  A file
+    whose header is not made of the eleven columns makes the read fail.
+    """
+    names = WEEKLY_KPI_FEED.names
+    fields = F.array(*[F.col(f"_c{i}") for i in range(len(names))])
+    lines = (spark.read.schema(", ".join(f"_c{i} STRING" for i in range(len(names))))
+             # With no text standing for NULL, an empty field is NULL but a quoted one is empty text.
+             .options(recursiveFileLookup=True, multiLine=True, nullValue="\0", **CSV_TEXT).csv(path)
+             .select(F.col("_metadata.file_path").alias("file"), fields.alias("fields")))
+    header = F.transform("fields", lambda x: F.lower(F.trim(x)))
+    lines = lines.withColumn("header", F.when(F.array_sort(header) == F.lit(sorted(names)), header))
+    # One row per file, so the headers stay far smaller than the export.
+    headers = lines.where("header IS NOT NULL").groupBy("file").agg(F.first("header").alias("order"))
+    rows = lines.where("header IS NULL").join(headers, "file", "left")
+    order = F.coalesce("order", F.raise_error(F.concat(F.lit("no header line with all KPI columns in "), "file")))
+    place = lambda name: F.array_position(order, name).cast("int")
+    return rows.select(*[F.element_at("fields", place(n)).alias(n) for n in names])
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
@@ -58,7 +77,7 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
         out = out.coalesce(1)
     if order_by:
         out = out.orderBy(*order_by) if not single_file else out.sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(header=True, **CSV_TEXT).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -107,7 +107,7 @@ def daily_site_theo(stream: DataFrame, rtp: DataFrame, work: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = fine.write(batch, batch_id)
         changed = batch.select("aggregated_at", "site_id").distinct()
-        current = fine.current(spark).join(changed, ["aggregated_at", "site_id"], "left_semi")
+        current = fine.current(spark, among=changed)
         days = current.groupBy("aggregated_at", "site_id").agg(
             F.sum("bet").cast("double").alias("bet"), F.sum("theo").cast("double").alias("theo_win"),
             F.count(F.lit(1)).alias("accounts"), F.sum("rows").cast("bigint").alias("rows"))
@@ -158,7 +158,7 @@ def weekly_activity(stream: DataFrame, work: str, cfg: CampaignConfig = DEFAULT,
         seen = progress.write(seen, batch_id)
         batch = fine.write(batch.drop("max_loaded_at"), batch_id)
         changed = batch.select("game_week", "gp_id").distinct()
-        current = fine.current(spark).join(changed, ["game_week", "gp_id"], "left_semi")
+        current = fine.current(spark, among=changed)
         weekly.write(weeks_of(current), batch_id)
         fine.maybe_compact(spark, batch_id)
         weekly.maybe_compact(spark, batch_id)
