@@ -147,5 +147,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = 20_000, id_col
 
 def score_quality(docs: DataFrame, model: RuleModel, text_col: str = "text", name: str = "score") -> DataFrame:
     """``docs`` with the probability of good quality; an empty or NULL text is scored on its zero statistics."""
-    rows = docs.select(F.struct("*").alias("doc"), *(c.alias(k) for k, c in statistics(F.col(text_col)).items()))
+    # Exploding one row of statistics keeps Spark from moving a later filter, and with it a copy of every
+    # statistic for each rule that uses it, below their computation.
+    found = F.explode(F.array(F.struct(*(c.alias(k) for k, c in statistics(F.col(text_col)).items()))))
+    rows = docs.select(F.struct("*").alias("doc"), found.alias("found")).select("doc", "found.*")
     return rows.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != name), model.column().alias(name))
