@@ -30,7 +30,7 @@ SELECT grid.cohort_week, week_no, cohort_users, count(ggpass_id) AS active_users
        coalesce(sum(theo), 0)::DOUBLE AS theo_win
 FROM grid LEFT JOIN (SELECT * FROM weeks JOIN users USING (ggpass_id)) played
   ON played.cohort_week = grid.cohort_week AND played.game_week = grid.cohort_week + 7 * week_no
-GROUP BY ALL"""
+GROUP BY grid.cohort_week, week_no, cohort_users"""
 
 
 CAMPAIGN_OUTCOME_BY_SEGMENT = f"""
