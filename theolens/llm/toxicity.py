@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from theolens.llm.sampling import first_by_hash
+from theolens.llm.storage import saved
 from theolens.llm.words import REMEMBERED, WORD
 
 
@@ -85,76 +86,86 @@ def pu_weights(has: np.ndarray, toxic: np.ndarray, prior: float, penalty: float,
     return w[:-1], float(w[-1])
 
 
-def telling(texts: list[np.ndarray], toxic: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features most over-represented in confirmed texts, and which text has which of them."""
-    names, at = np.unique(np.concatenate(texts), return_inverse=True)
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    among = np.bincount(at, toxic[rows], len(names)) / toxic.sum()
-    rest = np.bincount(at, ~toxic[rows], len(names)) / (~toxic).sum()
-    spread = among * (1 - among) / toxic.sum() + (rest * (1 - rest) + 1e-4) / (~toxic).sum() + 1e-9
-    kept = np.sort(np.argsort(-(among - rest) / np.sqrt(spread), kind="stable")[:most])
-    place = np.full(len(names), -1)
-    place[kept] = np.arange(len(kept))
-    has = np.zeros((len(texts), len(kept)), np.float32)
-    has[rows[place[at] >= 0], place[at][place[at] >= 0]] = 1
-    return names[kept], has
+def telling(toxic: np.ndarray, other: np.ndarray, texts: tuple[int, int], most: int) -> np.ndarray:
+    """Which features are most over-represented in confirmed texts.
+
+    ``toxic`` and ``other`` say how many of the confirmed and of the unlabelled
+    ``texts`` have each feature.
+    """
+    among, rest = toxic / texts[0], other / texts[1]
+    spread = among * (1 - among) / texts[0] + (rest * (1 - rest) + 1e-4) / texts[1] + 1e-9
+    return np.sort(np.argsort(-(among - rest) / np.sqrt(spread), kind="stable")[:most])
 
 
-def fit_toxicity(texts: list[np.ndarray], toxic: np.ndarray, prior: float, members: int = 3, features: int = 500,
-                 penalty: float = 5e-3, seed: int = 5) -> ToxicityModel:
+def fit_toxicity(names: list[int], has: np.ndarray, toxic: np.ndarray, prior: float, members: int = 3,
+                 penalty: float = 1.5, seed: int = 5) -> ToxicityModel:
     """The mean of several classifiers, each trained on its own part of the unlabelled texts.
 
-    A text is the array of its features' hashes.  Without confirmed or unlabelled
-    texts every text gets the prior.
+    ``has`` says which text has which of the named features.  The more confirmed
+    texts there are, the less ``penalty`` weighs.  Without confirmed or unlabelled texts
+    every text gets the prior.
     """
-    base = math.log(prior / (1 - prior))
     if not toxic.any() or toxic.all():
-        return ToxicityModel({}, base)
-    names, has = telling(texts, toxic, features)
-    part = np.random.default_rng(seed).integers(0, members, len(texts))
+        return ToxicityModel({}, math.log(prior / (1 - prior)))
+    part = np.random.default_rng(seed).integers(0, members, len(has))
     used = [toxic | (part == k) for k in range(members)]
-    fits = [pu_weights(has[u], toxic[u], prior, penalty) for u in used if (u & ~toxic).any()]
-    return ToxicityModel(dict(zip(names.tolist(), np.mean([w for w, _ in fits], 0).tolist(), strict=True)),
+    fits = [pu_weights(has[u], toxic[u], prior, penalty / toxic.sum()) for u in used if (u & ~toxic).any()]
+    return ToxicityModel(dict(zip(names, np.mean([w for w, _ in fits], 0).tolist(), strict=True)),
                          float(np.mean([b for _, b in fits])))
 
 
 def _found(known: set[int] | None):
+    """Each text's features (those in ``known``), as signed numbers."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        features = WordFeatures(known)
+        features = WordFeatures(known and {x & ~1 for x in known})
         for frame in frames:
-            sets = [np.array(sorted(features.of(t)), np.uint64).tobytes() for t in frame["text"]]
-            yield frame.drop(columns="text").assign(found=sets)
+            for at in range(0, len(frame), 200):
+                part = frame.iloc[at : at + 200]
+                yield part.drop(columns="text").assign(
+                    found=[np.array(sorted(features.of(t)), np.uint64).view(np.int64) for t in part["text"]])
     return run
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 3_000, most_unlabelled: int = 20_000,
-                   id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+                   most_features: int = 500, id_col: str = "doc_id", text_col: str = "text",
+                   label_col: str = "toxic") -> ToxicityModel:
     """A model from at most ``most_toxic`` confirmed and ``most_unlabelled`` documents of any kind.
 
     Both are chosen by a hash of their ids; a confirmed text may be among the
-    unlabelled ones too, as they stand for the whole corpus.  Features are those of at least one in
-    a hundred confirmed texts, and of four.  The class prior is the share of toxic
-    texts among all labelled ones; labels have no other use.
+    unlabelled ones too, as they stand for the whole corpus.  Features are those most
+    typical of confirmed texts, among those of at least one in a hundred of them and
+    of four.  The class prior is the share of toxic texts among all labelled ones;
+    labels have no other use.
     """
     known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("of"), F.col(label_col).alias("label"))
     seen = known.agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).first()
     prior = ((seen.toxic or 0) + 0.5) / (seen.n + 1)
-    toxic = first_by_hash(known.filter("label = 1").select("of"), "of", most_toxic)
-    other = first_by_hash(docs.select(F.col(id_col).alias("of")), "of", most_unlabelled)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-
-    def collected(ids: DataFrame, known: set[int] | None) -> list[np.ndarray]:
-        rows = (texts.join(F.broadcast(ids.distinct()), F.col("id") == F.col("of"), "left_semi")
-                .mapInPandas(_found(known), "id long, found binary").toPandas().sort_values(["id", "found"]))
-        return [np.frombuffer(x, np.uint64) for x in rows["found"]]
-
-    confirmed = collected(toxic, None)
-    names, often = np.unique(np.concatenate([np.zeros(0, np.uint64), *confirmed]), return_counts=True)
-    names = names[often >= max(4, len(confirmed) / 100)]
-    common = set(names.tolist())
-    confirmed = [np.array([y for y in x.tolist() if y in common], np.uint64) for x in confirmed]
-    sets = confirmed + collected(other, {x & ~1 for x in common})
-    return fit_toxicity(sets or [names], np.arange(max(len(sets), 1)) < len(confirmed), prior)
+    toxic = first_by_hash(known.filter("label = 1").select("of"), "of", most_toxic).distinct()
+    other = first_by_hash(docs.select(F.col(id_col).alias("of")), "of", most_unlabelled).distinct()
+    chosen = toxic.withColumn("toxic", F.lit(True)).unionByName(other.withColumn("toxic", F.lit(False)))
+    sample = saved(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                   .join(F.broadcast(chosen), F.col("id") == F.col("of")).select("id", "toxic", "text"), "toxicity-sample")
+    sizes = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    if len(sizes) < 2:
+        return ToxicityModel({}, math.log(prior / (1 - prior)))
+
+    def counts(confirmed: bool, known: set[int] | None, least: float) -> dict[int, int]:
+        rows = (sample.filter(F.col("toxic") == confirmed).select("text").mapInPandas(_found(known), "found array<long>")
+                .select(F.explode("found").alias("x")).groupBy("x").agg(F.count("*").alias("n")).filter(F.col("n") >= least))
+        return {x % 2**64: n for x, n in rows.toArrow().to_pandas().itertuples(index=False)}
+
+    often = counts(True, None, max(4, sizes[True] / 100))
+    usual = counts(False, set(often), 1)
+    names = np.array(sorted(often), np.uint64)
+    among, rest = (np.array([c.get(x, 0) for x in names.tolist()], float) for c in (often, usual))
+    names = names[telling(among, rest, (sizes[True], sizes[False]), most_features)]
+    place = {x: k for k, x in enumerate(names.view(np.int64).tolist())}
+    rows = sample.mapInPandas(_found(set(names.tolist())), "id long, toxic boolean, found array<long>").toArrow().to_pandas()
+    rows = rows.sort_values(["id", "toxic"], kind="stable")
+    has = np.zeros((len(rows), len(names)), np.float32)
+    for k, found in enumerate(rows["found"]):
+        has[k, [place[x] for x in found.tolist() if x in place]] = 1
+    return fit_toxicity(names.tolist(), has, rows["toxic"].to_numpy(bool), prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
