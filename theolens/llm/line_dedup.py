@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from theolens.llm.storage import light, saved
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -49,7 +51,8 @@ def drop_boilerplate(docs: DataFrame, max_ratio: float = 0.05, min_pages: int =
     id, each keeps what that id keeps.
     """
     pages = docs.select(F.col(site_col).alias("site"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    known = boilerplate(pages, max_ratio, min_pages).withColumnRenamed("site", "of")
+    known = saved(boilerplate(pages, max_ratio, min_pages).withColumnRenamed("site", "of"), "boilerplate")
+    known = light(known, size=F.size("known"))
     rows = docs.select(F.struct("*").alias("page"))
     page = F.col("page")
     rows = rows.join(known, page[site_col].eqNullSafe(F.col("of")), "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from theolens.session import work_dir
@@ -19,10 +19,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def light(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """A stored table of ids, to be sent to every executor if it has at most ``most`` rows.
+def light(table: DataFrame, most: int = 1_000_000, size: Column | None = None) -> DataFrame:
+    """A stored table, to be sent to every executor if it has at most ``most`` rows.
 
-    The large side of a join then stays where it is; with more ids, both sides
-    are shuffled.
+    The large side of a join then stays where it is; otherwise both sides are
+    shuffled.  ``size`` counts a row as so many, for rows that hold collections.
     """
-    return F.broadcast(ids) if ids.count() <= most else ids
+    total = table.agg(F.sum(F.lit(1) if size is None else size)).first()[0] or 0
+    return F.broadcast(table) if total <= most else table
