@@ -9,7 +9,7 @@ from xxhash import xxh3_64_intdigest
 
 WORD = re.compile(r"\w+")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 class Codes(dict):
