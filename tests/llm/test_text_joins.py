@@ -135,6 +135,14 @@ def test_finds_verbatim_and_reworded_parameters(spark):
     assert leaks(spark, texts, items) == {(1, 1): True, (2, 1): False, (7, 1): True}
 
 
+def test_finds_other_names_at_the_start_of_sentences(spark):
+    # Made-up sums; the second text has other words between the names.
+    item = "Anna has 12 apples. Anna gives 3 to Ben. Anna eats 2."
+    texts = [(1, item.replace("Anna", "Tom")), (2, "Anna sells 12 apples. Anna takes 3 from Ben. Anna wants 2."),
+             (3, "Yesterday " + item.replace("Anna", "Tom")), (4, item)]
+    assert leaks(spark, texts, [(1, item)]) == {(1, 1): False, (3, 1): False, (4, 1): True}
+
+
 def test_short_items_and_empty_tables(spark):
     assert leaks(spark, [(1, "so many words before one two three four five six and after")],
                  [(1, "one two three four five six")]) == {(1, 1): True}

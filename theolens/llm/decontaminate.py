@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from theolens.llm.storage import saved
-from theolens.llm.words import Codes, windows
+from theolens.llm.words import FACTOR, Codes, mixed
 
 #: Units that may follow a number.
 UNITS = frozenset("""mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres
@@ -48,52 +48,74 @@ def token_code(token: str) -> int:
     return xxh3_64_intdigest(core.lower()) & ~15 | kind | ends
 
 
-def template(text: str, codes: Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def template(code: np.ndarray, kind: np.ndarray, starts: np.ndarray, named: bool) -> tuple[np.ndarray, ...]:
     """Template words, original words and whether each is a placeholder.
 
-    A capitalised word is a name unless it starts a sentence; adjacent names
-    are one name, and a number with its unit is one quantity.
+    A capitalised word is a name; one that starts a sentence only if ``named``.
+    Adjacent names of a sentence are one name, known by its last word, and a
+    number with its unit is one quantity.
     """
-    code = codes.of(text.split())
-    kind = (code & np.uint64(7)).astype(np.int8)
-    starts = np.ones(len(code), bool)
-    starts[1:] = (code[:-1] & np.uint64(ENDS)) > 0
-    kind[(kind == NAME) & starts] = PLAIN
-    solid = kind != NOTHING
-    code, kind = code[solid] & ~np.uint64(15), kind[solid]
+    kind = kind.copy()
+    if not named:
+        kind[(kind == NAME) & starts] = PLAIN
     after = np.zeros(len(kind), np.int8)
     after[1:] = kind[:-1]
     unit = (kind == UNIT) & (after == AMOUNT)
     kind[np.flatnonzero(unit) - 1] = QUANTITY
     kind[kind == UNIT] = PLAIN
-    solid = ~unit & ~((kind == NAME) & (after == NAME))
+    goes_on = np.zeros(len(kind), bool)
+    goes_on[:-1] = ((kind == NAME) & (after == NAME) & ~starts)[1:]
+    solid = ~unit & ~goes_on
     code, kind = code[solid], kind[solid]
     slot = kind != PLAIN
     return np.where(slot, kind.astype(np.uint64), code), code, slot
 
 
+def readings(text: str, codes: Codes) -> Iterator[tuple[np.ndarray, ...]]:
+    """The two templates of a text: whether a capitalised word that starts a sentence is a name cannot be told."""
+    code = codes.of(text.split())
+    kind = (code & np.uint64(7)).astype(np.int8)
+    starts = np.ones(len(code), bool)
+    starts[1:] = (code[:-1] & np.uint64(ENDS)) > 0
+    solid = kind != NOTHING
+    code, kind, starts = code[solid] & ~np.uint64(15), kind[solid], starts[solid]
+    for named in (False, True):
+        yield template(code, kind, starts, named)
+
+
+def windows_by_size(codes: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the ascending ``sizes`` that fits, with the hashes of all runs of so many codes."""
+    h = codes
+    for size in range(1, min(sizes[-1], len(codes)) + 1):
+        if size > 1:
+            h = h[:-1] * FACTOR + codes[size - 1 :]
+        if size in sizes:
+            yield size, mixed(h)
+
+
 def _windows(sizes: list[int] | None, n: int, shortest: int, wanted=None):
     """Template windows of each text: whole short texts if ``sizes`` is None, else windows of those sizes."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = Codes(token_code)
         bits = None if wanted is None else wanted.value
-        columns = ["id", "at", "words", "window", "slots"]
+        columns = ["id", "reading", "at", "words", "window", "slots"]
         for frame in frames:
             out: list[tuple] = []
             for key, text in zip(frame["id"], frame["text"], strict=True):
-                canon, words, slot = template(text, codes)
-                for size in sizes or [min(n, len(canon))]:
-                    if size < shortest or size > len(canon):
-                        continue
-                    hashes = windows(canon, size)
-                    spoken = np.concatenate([[0], np.cumsum(~slot)])
-                    good = 2 * (spoken[size:] - spoken[:-size]) >= size
-                    if bits is not None:
-                        low = hashes & np.uint64((1 << FILTER_BITS) - 1)
-                        good &= (bits[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1) > 0
-                    for at in np.flatnonzero(good).tolist():
-                        filled = words[at : at + size][slot[at : at + size]]
-                        out.append((key, at, size, int(hashes[at].view(np.int64)), filled.view(np.int64)))
+                for reading, (canon, words, slot) in enumerate(readings(text, codes)):
+                    for size, hashes in windows_by_size(canon, sizes or [min(n, len(canon))]):
+                        if size < shortest:
+                            continue
+                        if bits is None:
+                            likely = range(len(hashes))
+                        else:
+                            low = hashes & np.uint64((1 << FILTER_BITS) - 1)
+                            likely = np.flatnonzero(bits[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1)
+                        for at in map(int, likely):
+                            holds = slot[at : at + size]
+                            if 2 * holds.sum() <= size:
+                                filled = words[at : at + size][holds].view(np.int64)
+                                out.append((key, reading, at, size, int(hashes[at].view(np.int64)), filled))
                 if len(out) > 20_000:
                     yield pd.DataFrame(out, columns=columns)
                     out = []
@@ -119,7 +141,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = 8, min_covera
 
     ``coverage`` is the share of the item's ``n``-word template windows found in
     the document, ``verbatim`` whether every placeholder kept its value.  Pairs
-    below ``min_coverage`` are left out.  Windows that line up in the document as
+    below ``min_coverage`` are left out.  Both sides are read with and without names
+    at the start of sentences, and the reading that covers most counts.  Windows that line up in the document as
     in the item are judged together: each original value must have been replaced
     by one value throughout.
 
@@ -128,12 +151,12 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = 8, min_covera
     match anything.  NULL texts and ids match nothing; repeated rows count once.
     """
     spark = docs.sparkSession
-    schema = "id {}, at int, words int, window long, slots array<long>"
+    schema = "id {}, reading int, at int, words int, window long, slots array<long>"
     pick = lambda df, key, text: df.select(F.col(key).alias("id"), F.col(text).alias("text")).filter(
         "id is not null and text is not null")
     items = pick(benchmark, item_col, item_text_col)
     items = saved(items.mapInPandas(_windows(None, n, shortest), schema.format(items.schema["id"].dataType.simpleString()))
-                  .dropDuplicates(["id", "at", "window"]), "benchmark-windows")
+                  .dropDuplicates(["id", "reading", "at", "window"]), "benchmark-windows")
     sizes = sorted(r.words for r in items.select("words").distinct().collect())
     texts = pick(docs, id_col, text_col)
     kind = texts.schema["id"].dataType.simpleString()
@@ -142,18 +165,21 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = 8, min_covera
         found = texts.mapInPandas(_windows(sizes, n, shortest, bits), schema.format(kind))
     else:
         found = spark.createDataFrame([], schema.format(kind))
-    totals = items.groupBy("id").agg(F.countDistinct("at").alias("total")).withColumnRenamed("id", "item")
-    asked = items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", "words",
-                         F.col("slots").alias("item_slots"))
+    totals = items.groupBy(F.col("id").alias("item"), F.col("reading").alias("item_reading")).agg(
+        F.countDistinct("at").alias("total"))
+    asked = items.select(F.col("id").alias("item"), F.col("reading").alias("item_reading"), F.col("at").alias("item_at"),
+                         "window", "words", F.col("slots").alias("item_slots"))
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
     # An item has few windows, and each lines up at most once: these lists stay as short as the item.
-    lined = (found.join(asked, ["window", "words"]).dropDuplicates(["id", "item", "at", "item_at"])
-             .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+    lined = (found.join(asked, ["window", "words"])
+             .dropDuplicates(["id", "reading", "at", "item", "item_reading", "item_at"])
+             .groupBy("id", "reading", "item", "item_reading", (F.col("at") - F.col("item_at")).alias("shift"))
              .agg(F.collect_set("item_at").alias("found"), pairs.alias("filled"))
              .filter(F.size("filled") == F.size(F.array_distinct("filled.item_slots"))))
     same = F.forall("filled", lambda x: x["item_slots"] == x["slots"])
-    matched = (lined.groupBy("id", "item").agg(F.array_distinct(F.flatten(F.collect_set("found"))).alias("found"),
-                                               F.bool_and(same).alias("verbatim"))
-               .join(totals, "item").withColumn("coverage", F.size("found") / F.col("total")))
-    return matched.filter(F.col("coverage") >= min_coverage).select(
-        F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage", "verbatim")
+    matched = (lined.groupBy("id", "item", "item_reading")
+               .agg(F.array_distinct(F.flatten(F.collect_set("found"))).alias("found"), F.bool_and(same).alias("verbatim"))
+               .join(totals, ["item", "item_reading"]).withColumn("coverage", F.size("found") / F.col("total")))
+    best = (matched.filter(F.col("coverage") >= min_coverage).groupBy("id", "item")
+            .agg(F.max(F.struct("coverage", "verbatim")).alias("best")))
+    return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.coverage", "best.verbatim")
