@@ -143,6 +143,13 @@ def test_finds_other_names_at_the_start_of_sentences(spark):
     assert leaks(spark, texts, [(1, item)]) == {(1, 1): False, (3, 1): False, (4, 1): True}
 
 
+def test_finds_copies_of_sums_and_in_other_letter_case(spark):
+    total = "Compute 12 + 30 + 45 - 7"
+    texts = [(1, f"Now try this one. {total}. Good luck"), (2, QUESTION.upper()), (3, QUESTION.lower()),
+             (4, "Compute 12 - 30 - 45 + 7"), (5, "Compute 13 + 31 + 46 - 8")]
+    assert leaks(spark, texts, [(1, total), (2, QUESTION)]) == {(1, 1): True, (2, 2): True, (3, 2): True}
+
+
 def test_short_items_and_empty_tables(spark):
     assert leaks(spark, [(1, "so many words before one two three four five six and after")],
                  [(1, "one two three four five six")]) == {(1, 1): True}

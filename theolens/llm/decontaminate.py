@@ -3,6 +3,8 @@
 Both sides are reduced to templates: numbers, quantities with a unit and names
 become typed placeholders.  Windows of template words are joined on their
 hashes, and a match counts only if the placeholders were filled consistently.
+Windows of the lower-cased original words find copies that templates miss:
+sums, which are mostly numbers, and texts in other letter case.
 """
 
 from __future__ import annotations
@@ -26,8 +28,12 @@ UNITS = frozenset("""mm cm m km in ft yd mi inch inches foot feet yard yards mil
     percent % $ € £ dollar dollars cent cents euro euros km/h mph degrees""".split())
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(\D{0,5})")
 EDGE = re.compile(r"^[^\w$€£%+-]+|[^\w$€£%]+$")
-PLAIN, NAME, AMOUNT, QUANTITY, UNIT, NOTHING = range(6)
+#: Signs that are words of a sum.
+SIGNS = frozenset("+ - − * / × · ÷ = < > ≤ ≥ ^".split())
+PLAIN, NAME, AMOUNT, QUANTITY, UNIT, NOTHING, SIGN = range(7)
 ENDS = 8
+#: Set in the codes of original words, so that their windows match only each other.
+ORIGINAL = np.uint64(8)
 #: Bits of the filter that spares the join most document windows; 2 MB whatever the benchmark's size.
 FILTER_BITS = 24
 
@@ -37,6 +43,8 @@ def token_code(token: str) -> int:
     core = EDGE.sub("", token)
     ends = ENDS if token[-1] in ".!?:;|" else 0
     number = NUMBER.fullmatch(core)
+    if token in SIGNS:
+        return xxh3_64_intdigest(token) & ~15 | SIGN
     if not core or not any(c.isalnum() for c in core) and core not in UNITS:
         kind = NOTHING
     elif number:
@@ -72,12 +80,14 @@ def template(code: np.ndarray, kind: np.ndarray, starts: np.ndarray, named: bool
 
 
 def readings(text: str, codes: Codes) -> Iterator[tuple[np.ndarray, ...]]:
-    """The two templates of a text: whether a capitalised word that starts a sentence is a name cannot be told."""
+    """A text's original words, then its two templates, without and with names at the start of sentences."""
     code = codes.of(text.split())
     kind = (code & np.uint64(7)).astype(np.int8)
     starts = np.ones(len(code), bool)
     starts[1:] = (code[:-1] & np.uint64(ENDS)) > 0
-    solid = kind != NOTHING
+    original = code[kind != NOTHING] & ~np.uint64(15) | ORIGINAL
+    yield original, original, np.zeros(len(original), bool)
+    solid = (kind != NOTHING) & (kind != SIGN)
     code, kind, starts = code[solid] & ~np.uint64(15), kind[solid], starts[solid]
     for named in (False, True):
         yield template(code, kind, starts, named)
@@ -141,14 +151,15 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = 8, min_covera
 
     ``coverage`` is the share of the item's ``n``-word template windows found in
     the document, ``verbatim`` whether every placeholder kept its value.  Pairs
-    below ``min_coverage`` are left out.  Both sides are read with and without names
-    at the start of sentences, and the reading that covers most counts.  Windows that line up in the document as
+    below ``min_coverage`` are left out.  Both sides are read word for word and as
+    templates with and without names at the start of sentences; the reading that
+    covers most counts.  Windows that line up in the document as
     in the item are judged together: each original value must have been replaced
     by one value throughout.
 
-    An item of fewer than ``n`` template words is one window; one below
-    ``shortest`` words, or with more placeholders than words, is too general to
-    match anything.  NULL texts and ids match nothing; repeated rows count once.
+    An item of fewer than ``n`` words is one window; one below ``shortest`` words is
+    too general to match anything.  Template windows with more placeholders than
+    words are too general as well; there only the original words match.  NULL texts and ids match nothing; repeated rows count once.
     """
     spark = docs.sparkSession
     schema = "id {}, reading int, at int, words int, window long, slots array<long>"
