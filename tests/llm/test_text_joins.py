@@ -150,6 +150,17 @@ def test_finds_copies_of_sums_and_in_other_letter_case(spark):
     assert leaks(spark, texts, [(1, total), (2, QUESTION)]) == {(1, 1): True, (2, 2): True, (3, 2): True}
 
 
+def test_finds_a_long_passage_of_a_longer_item(spark):
+    rng = random.Random(8)
+    item = words(rng, 150)
+    around = lambda part: " ".join([*words(rng, 40), *part, *words(rng, 40)])
+    changed = [*item[40:55], "other", *item[56:71]]
+    texts = [(1, around(item[50:110])), (2, around(item[50:69])), (3, around(item[50:70])), (4, around(changed))]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = find_benchmark(docs(spark, [(i, t, "a") for i, t in texts]), bench).collect()
+    assert {r.doc_id: r.coverage for r in got} == {1: 53 / 143, 3: 13 / 143}
+
+
 def test_short_items_and_empty_tables(spark):
     assert leaks(spark, [(1, "so many words before one two three four five six and after")],
                  [(1, "one two three four five six")]) == {(1, 1): True}

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -144,14 +144,24 @@ def _filter_bits(items: DataFrame) -> np.ndarray:
     return bits
 
 
+def longest_passage(found: Column, n: int) -> Column:
+    """The words of the longest passage that ``n``-word windows at the positions ``found`` cover without a gap."""
+    def longer(run: Column, at: Column) -> Column:
+        first = F.when(at - run["last"] <= n, run["first"]).otherwise(at)
+        return F.struct(first.alias("first"), at.alias("last"), F.greatest(run["longest"], at - first + n).alias("longest"))
+    none = F.struct(F.lit(-n - 1).alias("first"), F.lit(-n - 1).alias("last"), F.lit(0).alias("longest"))
+    return F.aggregate(F.array_sort(found), none, longer, lambda run: run["longest"])
+
+
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = 8, min_coverage: float = 0.5, shortest: int = 5,
                    id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-                   item_text_col: str = "text") -> DataFrame:
+                   item_text_col: str = "text", min_passage: int = 20) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
     ``coverage`` is the share of the item's ``n``-word template windows found in
     the document, ``verbatim`` whether every placeholder kept its value.  Pairs
-    below ``min_coverage`` are left out.  Both sides are read word for word and as
+    below ``min_coverage`` are left out, unless the document has ``min_passage`` words
+    of the item in a row: a long item is given away by a part of it.  Both sides are read word for word and as
     templates with and without names at the start of sentences; the reading that
     covers most counts.  Windows that line up in the document as
     in the item are judged together: each original value must have been replaced
@@ -189,8 +199,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = 8, min_covera
              .filter(F.size("filled") == F.size(F.array_distinct("filled.item_slots"))))
     same = F.forall("filled", lambda x: x["item_slots"] == x["slots"])
     matched = (lined.groupBy("id", "item", "item_reading")
-               .agg(F.array_distinct(F.flatten(F.collect_set("found"))).alias("found"), F.bool_and(same).alias("verbatim"))
+               .agg(F.array_distinct(F.flatten(F.collect_set("found"))).alias("found"), F.bool_and(same).alias("verbatim"),
+                    F.max(longest_passage(F.col("found"), n)).alias("passage"))
                .join(totals, ["item", "item_reading"]).withColumn("coverage", F.size("found") / F.col("total")))
-    best = (matched.filter(F.col("coverage") >= min_coverage).groupBy("id", "item")
+    best = (matched.filter((F.col("coverage") >= min_coverage) | (F.col("passage") >= min_passage)).groupBy("id", "item")
             .agg(F.max(F.struct("coverage", "verbatim")).alias("best")))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.coverage", "best.verbatim")
