@@ -97,6 +97,16 @@ def test_mostly_blocked_templates_are_rejected(spark):
     assert got == {k: "block" for k in range(25)} | {25: "allow", 26: "allow"}
 
 
+def test_sections_do_not_answer_for_each_other(spark):
+    names = ["de", *(f"part-{x}" for x in "abcdefghijklmnopqrstuvwx")]
+    urls = [f"http://{host}.com/{x}/{k}" for host, n in (("big", 40), ("small", 5)) for x in names for k in range(n)]
+    urls += [f"http://ids.com/u/{k}" for k in [7] * 5 + list(range(10, 30))]
+    rules = {"big.com/de/": "block", "small.com/de/": "block", "ids.com/u/7": "block"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {urls[r.page_id] for r in judge_urls(pages, rules).collect() if r.verdict == "block"}
+    assert got == {x for x in urls if "/de/" in x or x.endswith("/u/7")}
+
+
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 

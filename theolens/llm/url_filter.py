@@ -36,11 +36,12 @@ def longest_rule(rules: Mapping[str, str], host: Column, path: Column) -> Column
     return found
 
 
-def path_templates(paths: DataFrame, depth: int, min_share: float) -> DataFrame:
+def path_templates(paths: DataFrame, depth: int, min_share: float, enough: int) -> DataFrame:
     """``paths`` (host, segments, pages, ...) with the ``template`` of each path and its ``parent``.
 
-    From the root down, a segment stays as it is only if at least two pages and
-    ``min_share`` of those below the same parent have it; the others share a wildcard.
+    From the root down, a segment stays as it is if ``enough`` pages have it to be judged by,
+    or at least two and ``min_share`` of those below the same parent; the others share a
+    wildcard.
     Segments beyond ``depth`` do not count.
     """
     tree = saved(paths.withColumn("template", F.lit("")).withColumn("parent", F.lit("")), "url-paths")
@@ -48,7 +49,8 @@ def path_templates(paths: DataFrame, depth: int, min_share: float) -> DataFrame:
         tree = tree.withColumn("segment", F.try_element_at("segments", F.lit(level)))
         seen = tree.filter("segment is not null").groupBy("host", "template", "segment").agg(F.sum("pages").alias("seen"))
         below = seen.groupBy("host", "template").agg(F.sum("seen").alias("below"))
-        fixed = (seen.join(below, ["host", "template"]).filter((F.col("seen") >= 2) & (F.col("seen") >= min_share * F.col("below")))
+        common = (F.col("seen") >= 2) & (F.col("seen") >= min_share * F.col("below"))
+        fixed = (seen.join(below, ["host", "template"]).filter((F.col("seen") >= enough) | common)
                  .select("host", "template", "segment", F.lit(True).alias("fixed")))
         name = F.when(F.col("fixed"), F.col("segment")).otherwise(WILDCARD)
         deeper = F.col("segment").isNotNull()
@@ -59,15 +61,21 @@ def path_templates(paths: DataFrame, depth: int, min_share: float) -> DataFrame:
     return tree
 
 
-def rejected(templates: DataFrame, smoothing: float, similar: float) -> DataFrame:
+def rejected(templates: DataFrame, depth: int, smoothing: float, similar: float) -> DataFrame:
     """The (host, template) pairs whose smoothed share of blocked pages is above one half.
 
     Siblings whose share lies within ``similar`` standard errors of that of all
     siblings together are merged before they are judged.  ``smoothing`` counts as so
-    many allowed pages, so a template without labels is never rejected.
+    many allowed pages, so a template without labels is never rejected.  Nor is one with
+    a wildcard whose labelled pages all have the same segment there: they say nothing
+    about the others.
     """
-    nodes = templates.groupBy("host", "parent", "template").agg(F.sum("labelled").alias("labelled"),
-                                                               F.sum("blocked").alias("blocked")).filter("labelled > 0")
+    ends = [f(f"{f.__name__}_{k}").alias(f"{f.__name__}_{k}") for k in range(1, depth + 1) for f in (F.min, F.max)]
+    nodes = templates.groupBy("host", "parent", "template").agg(
+        F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"), *ends).filter("labelled > 0")
+    for k in range(1, depth + 1):
+        wild = F.try_element_at(F.split("template", "/"), F.lit(k + 1)).eqNullSafe(WILDCARD)
+        nodes = nodes.filter(~wild | (F.col(f"min_{k}") != F.col(f"max_{k}"))).drop(f"min_{k}", f"max_{k}")
     pools = nodes.groupBy("host", "parent").agg((F.sum("blocked") / F.sum("labelled")).alias("usual"))
     off = F.col("blocked") / F.col("labelled") - F.col("usual")
     error = F.sqrt(F.col("usual") * (1 - F.col("usual")) / F.col("labelled"))
@@ -79,7 +87,7 @@ def rejected(templates: DataFrame, smoothing: float, similar: float) -> DataFram
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], depth: int = 4, min_share: float = 0.05, smoothing: float = 2.0,
-               similar: float = 1.5, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+               similar: float = 1.5, id_col: str = "page_id", url_col: str = "url", enough: int = 10) -> DataFrame:
     """Each page's ``host``, ``path``, the ``rule`` that decides it (or NULL) and its ``verdict``.
 
     ``rules`` maps ``host/path`` to ``block`` or ``allow``.  Pages without a rule are blocked
@@ -89,17 +97,20 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], depth: int = 4, min_s
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(F.col(id_col).alias("page"), host.alias("host"), path.alias("path"))
     rows = rows.withColumn("rule", longest_rule(rules, F.col("host"), F.col("path")))
-    names = F.filter(F.split("path", "/"), lambda x: x != "")
+    rows = rows.withColumn("names", F.filter(F.split("path", "/"), lambda x: x != ""))
     # A segment with a digit is an id or a date: a wildcard from the start, which keeps the tree small.
-    shape = F.transform(names, lambda x: F.when(x.rlike(r"\d"), WILDCARD).otherwise(x))
+    shape = F.transform("names", lambda x: F.when(x.rlike(r"\d"), WILDCARD).otherwise(x))
     rows = rows.withColumn("segments", F.slice(shape, 1, depth))
     blocks = F.lit(False)
     for rule, verdict in rules.items():
         blocks |= F.col("rule").eqNullSafe(rule) & F.lit(verdict == "block")
+    # The least and greatest hash of the labelled pages' names differ where there are several names.
+    name = lambda k: F.when(F.col("rule").isNotNull(), F.xxhash64(F.try_element_at("names", F.lit(k))))
+    ends = [f(name(k)).alias(f"{f.__name__}_{k}") for k in range(1, depth + 1) for f in (F.min, F.max)]
     paths = rows.groupBy("host", "segments").agg(
-        F.count("*").alias("pages"), F.count("rule").alias("labelled"), F.count_if(blocks).alias("blocked"))
-    templates = path_templates(paths, depth, min_share)
-    bad = templates.join(rejected(templates, smoothing, similar), ["host", "template"]).select(
+        F.count("*").alias("pages"), F.count("rule").alias("labelled"), F.count_if(blocks).alias("blocked"), *ends)
+    templates = path_templates(paths, depth, min_share, enough)
+    bad = templates.join(rejected(templates, depth, smoothing, similar), ["host", "template"]).select(
         F.col("host").alias("of"), F.col("segments").alias("like"), F.lit(True).alias("bad"))
     judged = rows.join(bad, (F.col("host") == F.col("of")) & (F.col("segments") == F.col("like")), "left")
     verdict = F.when(F.col("rule").isNotNull(), blocks).otherwise(F.coalesce("bad", F.lit(False)))
