@@ -107,6 +107,13 @@ def test_sections_do_not_answer_for_each_other(spark):
     assert got == {x for x in urls if "/de/" in x or x.endswith("/u/7")}
 
 
+def test_pages_are_told_apart_as_deep_as_the_longest_rule(spark):
+    urls = [f"http://deep.com/a/b/c/d/{x}/{k}" for x in ("ads", "news") for k in range(20)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, {"deep.com/a/b/c/d/ads/": "block"}).collect()}
+    assert got == {k: "block" if k < 20 else "allow" for k in range(40)}
+
+
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 

@@ -93,7 +93,9 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], depth: int = 4, min_s
     ``rules`` maps ``host/path`` to ``block`` or ``allow``.  Pages without a rule are blocked
     if their host's template is rejected.  NULL, empty and malformed URLs have an
     empty host and path and are allowed.  Every row is returned, repeated ones too.
+    Templates have ``depth`` segments, or as many as the longest rule if that has more.
     """
+    depth = max([depth, *(len([x for x in rule.split("/")[1:] if x]) for rule in rules)])
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(F.col(id_col).alias("page"), host.alias("host"), path.alias("path"))
     rows = rows.withColumn("rule", longest_rule(rules, F.col("host"), F.col("path")))
