@@ -81,5 +81,15 @@ def test_languages_on_held_out_texts(spark):
     assert {found[i] for i in (9001, 9002, 9003, 9005)} == {UNKNOWN} and found[9004] in letters
 
 
+def test_rare_languages_are_learned_from_a_large_corpus(spark):
+    rng = random.Random(7)
+    letters = {"aa": "abcdeé", "bb": "mnopqr", "cc": "жзийкл", "dd": "αβγδεζ", "ee": "אבגדהו"}
+    langs = ["aa", "bb"] * 1000 + ["cc", "dd", "ee"] * 6
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 20, letters[x])), x) for i, x in enumerate(langs)],
+                                 "doc_id long, text string, lang string")
+    found = scores(identify_language(docs, learn_language(docs, most=30)), "lang_pred")
+    assert [found[i] for i in range(2000, 2018)] == langs[2000:]
+
+
 def test_language_without_training_texts_is_unknown():
     assert fit_language([], []).predict("some text") == (UNKNOWN, 0.0)

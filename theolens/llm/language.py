@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from theolens.llm.sampling import first_by_hash
+from theolens.llm.sampling import first_of_each
 from theolens.llm.words import FACTOR, mixed
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -82,11 +82,16 @@ def follow_leader(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray
 
 
 def fit_language(grams: list[tuple[np.ndarray, np.ndarray]], labels: list[str], seed: int = 3) -> LanguageModel:
-    """Learns from the distinct buckets of each text, with their counts.  Every fifth text serves calibration only."""
+    """Learns from the distinct buckets of each text, with their counts.  Every fifth text of a language serves calibration only."""
     languages = tuple(sorted(set(labels)))
     label = np.array([languages.index(x) for x in labels], np.int64)
     order = np.random.default_rng(seed).permutation(len(grams))
-    held, train = (order[: len(order) // 5], order[len(order) // 5 :]) if len(order) >= 20 else (order, order)
+    place = np.zeros(len(order), np.int64)
+    for k in range(len(languages)):
+        own = order[label[order] == k]
+        place[own] = np.arange(len(own))
+    fifth = place[order] % 5 == 4
+    held, train = (order[fifth], order[~fifth]) if len(order) >= 20 and fifth.any() else (order, order)
     seen = np.zeros(BUCKETS)
     for k in train:
         seen[grams[k][0]] += 1
@@ -106,11 +111,15 @@ def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                                 count=[c.astype(np.int32).tobytes() for _, c in counts])
 
 
-def learn_language(docs: DataFrame, most: int = 5_000, id_col: str = "doc_id", text_col: str = "text",
+def learn_language(docs: DataFrame, most: int = 1_250, id_col: str = "doc_id", text_col: str = "text",
                    lang_col: str = "lang") -> LanguageModel:
-    """A model from at most ``most`` documents with a known language, chosen by a hash of their ids."""
-    known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).filter("lang is not null")
-    known = first_by_hash(known, "id", most).select(F.col("id").alias("of"), "lang").dropDuplicates(["of"])
+    """A model from at most ``most`` documents of each known language, chosen by a hash of their ids.
+
+    Every language that a document is labelled with is learned, however rare it is.
+    """
+    known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).filter(
+        "id is not null and lang is not null").groupBy("id").agg(F.min("lang").alias("lang"))
+    known = first_of_each(known, "id", "lang", most).select(F.col("id").alias("of"), "lang")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = (texts.join(F.broadcast(known), F.col("id") == F.col("of")).select("id", "lang", "text")
             .mapInPandas(_counted, "id long, lang string, at binary, count binary").toPandas()
