@@ -51,6 +51,14 @@ def test_line_dedup_equals_counting_by_hand(spark):
     assert {r.doc_id: r.text for r in got} == want and gone
 
 
+def test_lines_of_a_section_go_and_chance_repeats_stay(spark):
+    menus = {f"menu of section {k}": k for k in (8, 12, 24, 60)}
+    chance = {"And so.": 3, "Yes.": 5}
+    rows = [(i, "\n".join([f"own {i}", *(x for x, n in (menus | chance).items() if i < n)]), "a") for i in range(500)]
+    left = [x for r in drop_boilerplate(docs(spark, rows)).collect() for x in r.text.split("\n")]
+    assert {x: left.count(x) for x in menus | chance} == dict.fromkeys(menus, 1) | chance
+
+
 def test_line_dedup_of_no_documents(spark):
     assert drop_boilerplate(docs(spark, [])).columns == [*docs(spark, []).columns, "dropped_lines"]
     assert drop_boilerplate(docs(spark, [])).count() == 0

@@ -38,15 +38,16 @@ def boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame
             .groupBy("site").agg(F.map_from_entries(F.collect_list(F.struct("line", "first"))).alias("known")))
 
 
-def drop_boilerplate(docs: DataFrame, max_ratio: float = 0.05, min_pages: int = 5, id_col: str = "doc_id",
+def drop_boilerplate(docs: DataFrame, max_ratio: float = 0.01, min_pages: int = 5, id_col: str = "doc_id",
                      text_col: str = "text", site_col: str = "source",
                      length_col: str | None = "n_chars") -> DataFrame:
     """``docs`` without boilerplate lines, and the number of lines taken from each.
 
     All rows and columns are returned; ``dropped_lines`` is added (or replaced),
     and ``length_col``, where present, follows the new text.  Lines are compared
-    without outer spaces.  Blank lines are never boilerplate.  A line needs at
-    least ``min_pages`` pages, so sites with few pages stay as they are.  A NULL
+    without outer spaces.  Blank lines are never boilerplate.  Menus and notices of
+    one section are on few of a site's pages, but short sentences that recur by
+    chance are on fewer: 1% tells them apart.  A line needs at least ``min_pages`` pages, so sites with few pages stay as they are.  A NULL
     site is a site of its own; a NULL text stays NULL.  Of pages that repeat an
     id, each keeps what that id keeps.
     """
