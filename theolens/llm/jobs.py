@@ -11,6 +11,7 @@ from theolens.llm.line_dedup import drop_boilerplate
 from theolens.llm.mixture import mix_sources
 from theolens.llm.ngram_join import ngram_join
 from theolens.llm.quality_rules import learn_quality, score_quality
+from theolens.llm.repeats import cut_repeats
 from theolens.llm.sampling import remainder
 from theolens.llm.toxicity import learn_toxicity, score_toxicity
 from theolens.llm.url_filter import judge_urls
@@ -78,3 +79,11 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether to fetch or keep each page, from its URL alone."""
     return judge_urls(_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left of it."""
+    cut = cut_repeats(_table(spark, base_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
