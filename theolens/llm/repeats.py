@@ -15,10 +15,11 @@ between equal suffixes, so a passage that every document holds fills many ranges
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -34,7 +35,10 @@ RANGE_ROWS = 1_000_000
 SAMPLE_BYTES = 4_000_000
 #: A run of passages is one number: its first start times this, plus how many further starts it has.
 STARTS = 1 << 12
-SUFFIX = "lead long, rest long, id long, run long"
+#: Tokens, text and run of a suffix; suffixes of one range travel together, compressed.
+SUFFIX = (np.int64, np.int32, np.int64, np.int64)
+PACKED = "range int, suffixes binary"
+FOUND = "range int, edge int, state int, lead long, rest int, id long, run long"
 UNIQUE, SHARED, REPEATED = range(3)
 
 
@@ -101,29 +105,46 @@ def pieces(data: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
         yield offset, np.frombuffer(data, np.uint8, min(PIECE, len(data) - offset), offset)
 
 
-def _suffixes(length: int, splitters: list[np.ndarray] | None = None):
-    """The suffixes of each text, for all anchors or for the passages of its ``runs``, with their range if there are splitters."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        text, out, held = Hasher(), [], 0
+def pack(rows: list[np.ndarray], splitters: list[np.ndarray]) -> pd.DataFrame:
+    """Suffixes as one compressed row per range."""
+    dealt = range_of(rows, splitters)
+    order = np.argsort(dealt, kind="stable")
+    ranges, first = np.unique(dealt[order], return_index=True)
+    parts = np.split(order, first[1:]) if len(order) else []
+    return pd.DataFrame({"range": ranges.astype(np.int32), "suffixes": [
+        zstandard.compress(b"".join(column[part].tobytes() for column in rows), 1) for part in parts]})
+
 
-        def packed() -> pd.DataFrame:
-            lead, rest, key, runs = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in zip(*out or [((),) * 4]))
-            rows = [np.asarray(x).astype(np.int64) for x in (lead, rest, key, runs)]
-            frame = pd.DataFrame(dict(zip(("lead", "rest", "id", "run"), rows, strict=True)))
-            return frame if splitters is None else frame.assign(range=range_of(rows, splitters))
+def unpack(packed: Iterator[bytes]) -> list[np.ndarray]:
+    """The columns of :func:`pack` again."""
+    columns: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in SUFFIX]
+    width = [np.dtype(kind).itemsize for kind in SUFFIX]
+    for data in map(zstandard.decompress, packed):
+        count, at = len(data) // sum(width), 0
+        for column, kind, size in zip(columns, SUFFIX, width, strict=True):
+            column.append(np.frombuffer(data, kind, count, at))
+            at += count * size
+    return [np.concatenate(column) for column in columns]
 
+
+def _suffixes(length: int, splitters: list[np.ndarray]):
+    """The suffixes of each text: for all its anchors, or for the passages of its ``runs``."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        text, out, held = Hasher(), [], 0
+        packed = lambda: pack([np.concatenate(c) for c in zip([np.zeros(0, k) for k in SUFFIX], *out, strict=True)], splitters)
         for frame in frames:
             chosen = frame["runs"] if "runs" in frame else [None] * len(frame)
             for key, data, runs in zip(frame["id"], frame["data"], chosen, strict=True):
+                data = data if runs is None else zstandard.decompress(data)
                 for offset, piece in pieces(data, length):
                     text.read(piece)
                     lead, rest, first, more = (
                         anchored_runs(text, len(piece), length) if runs is None
                         else single_passages(text, np.asarray(runs, np.int64), offset, len(piece), length))
-                    out.append((lead.view(np.int64), rest.view(np.int64), np.full(len(lead), key, np.int64),
-                                (first + offset) * STARTS + more))
+                    out.append((lead.view(np.int64), (rest >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                                np.full(len(lead), key, np.int64), (first + offset) * STARTS + more))
                     held += len(lead)
-                    if held > 100_000:
+                    if held > 400_000:
                         yield packed()
                         out, held = [], 0
         yield packed()
@@ -169,40 +190,48 @@ def _compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     frames = [frame for frame in frames if len(frame)]
     if not frames:
         return
-    rows = pd.concat(frames, ignore_index=True)
-    order = multikey_order([rows[c].to_numpy() for c in ("lead", "rest", "id", "run")])
-    rows = rows.iloc[order].reset_index(drop=True)
-    lead, rest = rows["lead"].to_numpy(), rows["rest"].to_numpy()
+    rows = unpack(data for frame in frames for data in frame["suffixes"])
+    order = multikey_order(rows)
+    lead, rest, *_ = rows = [column[order] for column in rows]
     other_lead = np.concatenate([[True], lead[1:] != lead[:-1]])
     new = other_lead | np.concatenate([[True], rest[1:] != rest[:-1]])
     kinds = np.bincount(np.cumsum(other_lead) - 1, new)[np.cumsum(other_lead) - 1]
-    state = np.where(new, np.where(kinds > 1, SHARED, UNIQUE), REPEATED)
-    rows = rows.assign(state=state.astype(np.int32), edge=np.int32(0))
-    ends = rows.iloc[[0, np.flatnonzero(new)[-1]]].assign(edge=np.array([1, 2], np.int32))
-    yield pd.concat([rows[state > UNIQUE], ends], ignore_index=True)
+    state = np.where(new, np.where(kinds > 1, SHARED, UNIQUE), REPEATED).astype(np.int32)
+
+    def found(which: np.ndarray, edge: np.ndarray | int) -> pd.DataFrame:
+        values = dict(zip(("lead", "rest", "id", "run"), (column[which] for column in rows), strict=True))
+        return pd.DataFrame({"range": frames[0]["range"].iloc[0], "edge": edge, "state": state[which], **values})
+    yield found(np.array([0, np.flatnonzero(new)[-1]]), np.array([1, 2]))
+    which = np.flatnonzero(state > UNIQUE)
+    for at in range(0, len(which), 100_000):
+        yield found(which[at : at + 100_000], 0)
 
 
 def _repeated(texts: DataFrame, share: float, length: int) -> DataFrame:
     """Runs of passages in ``texts`` whose suffix is ``REPEATED`` from an earlier one, or only ``SHARED`` in its first token."""
-    drawn = texts.filter(F.xxhash64("id") / 2.0**64 + 0.5 <= share).mapInPandas(_suffixes(length), SUFFIX).toPandas()
-    ranges = math.ceil(len(drawn) / share / RANGE_ROWS) or 1
-    keys = [drawn[c].to_numpy() for c in ("lead", "rest", "id", "run")]
+    drawn = texts.filter(F.xxhash64("id") / 2.0**64 + 0.5 <= share).mapInPandas(
+        _suffixes(length, [np.zeros(0, kind) for kind in SUFFIX]), PACKED).toPandas()
+    keys = unpack(drawn["suffixes"])
     order = multikey_order(keys)
+    ranges = math.ceil(len(order) / share / RANGE_ROWS) or 1
     at = order[np.arange(1, ranges) * len(order) // ranges]
-    dealt = texts.mapInPandas(_suffixes(length, [key[at] for key in keys]), SUFFIX + ", range int")
-    found = saved(dealt.repartitionById(ranges, F.col("range")).mapInPandas(
-        _compare, SUFFIX + ", range int, state int, edge int"), "suffixes")
+    dealt = texts.mapInPandas(_suffixes(length, [key[at] for key in keys]), PACKED)
+    found = saved(dealt.repartitionById(ranges, F.col("range")).mapInPandas(_compare, FOUND), "suffixes")
     # There are two rows per range here, so one window holds them all.
     along = Window.orderBy("range", "edge")
     met = lambda token, go: go(token).over(along) == F.col(token)
-    same_before = met("lead", F.lag) & met("rest", F.lag)
-    state = (F.when((F.col("edge") == 1) & same_before, REPEATED)
+    state = (F.when((F.col("edge") == 1) & met("lead", F.lag) & met("rest", F.lag), REPEATED)
              .when((F.col("edge") == 1) & met("lead", F.lag) | (F.col("edge") == 2) & met("lead", F.lead),
                    F.greatest("state", F.lit(SHARED))).otherwise(F.col("state")))
     ends = found.filter("edge > 0").withColumn("state", state)
     return found.filter("edge = 0").unionByName(ends).select("id", "run", "state")
 
 
+def _compressed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield frame.assign(data=[zstandard.compress(data, 1) for data in frame["data"]])
+
+
 def _merged(length: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -218,9 +247,10 @@ def _merged(length: int):
 
 @F.pandas_udf(BinaryType())
 def _without(data: pd.Series, removed: pd.Series) -> pd.Series:
-    def cut(text: bytes | None, spans) -> bytes | None:
-        if text is None:
-            return None
+    def cut(text: bytes, spans) -> bytes:
+        text = zstandard.decompress(text)
+        if spans is None:
+            return text
         edges = [0, *(x for span in spans for x in (span["start"], span["end"])), len(text)]
         return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
     return pd.Series([cut(*x) for x in zip(data, removed, strict=True)], dtype=object)
@@ -246,14 +276,16 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text
     texts = texts.join(light(twice), "id", "left_anti")
 
     runs = _repeated(texts, share, length)
+    # What is found may be as large as the texts, so both are shuffled, the texts compressed.
+    packed = texts.mapInPandas(_compressed, "id long, data binary")
     shared = saved(runs.filter(F.col("state") == SHARED).groupBy("id").agg(F.collect_set("run").alias("runs")), "shared-runs")
-    passages = texts.join(light(shared, size=F.size("runs")), "id")
+    passages = packed.join(shared.hint("merge"), "id")
     found = runs.unionByName(_repeated(passages, share, length)).filter(F.col("state") == REPEATED)
     cuts = saved(found.groupBy("id").agg(F.collect_set("run").alias("runs")).mapInPandas(
         _merged(length), "of long, removed array<struct<start:long,end:long>>"), "repeats")
-    cut = rows.join(light(cuts, size=F.size("removed")), F.col("id") == F.col("of"), "left")
-    data = F.coalesce("data", F.lit(b""))
-    kept = F.coalesce(_without(F.when(F.col("of").isNotNull(), data), "removed"), data)
+    whole = rows.select("id", F.coalesce("data", F.lit(b"")).alias("data")).mapInPandas(_compressed, "id long, data binary")
+    cut = whole.join(cuts.hint("merge"), F.col("id") == F.col("of"), "left").withColumn("kept", _without("data", "removed"))
     none = F.array().cast("array<struct<start:long,end:long>>")
-    return cut.select(F.col("id").alias(id_col), F.octet_length(data).cast("long").alias("n_bytes"),
-                      F.coalesce("removed", none).alias("removed"), kept.alias("kept"))
+    size = F.aggregate("removed", F.octet_length("kept").cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return cut.withColumn("removed", F.coalesce("removed", none)).select(
+        F.col("id").alias(id_col), size.alias("n_bytes"), "removed", "kept")
