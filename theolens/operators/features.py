@@ -27,7 +27,8 @@ def _total(c: str) -> Column:
     return F.sum(F.col(c).cast("decimal(28,12)")).cast("double")
 
 
-def _mean(c: str) -> Column:
+def exact_mean(c: str) -> Column:
+    """The mean of a column, the same for any order of the rows."""
     return F.try_divide(_total(c), F.count(c))
 
 
@@ -39,9 +40,9 @@ def user_frame(weekly: DataFrame) -> DataFrame:
     """
     rows = weekly.where(F.col("ggpass_id").isNotNull())
     agg = rows.groupBy("ggpass_id").agg(
-        _mean("theo_win").alias("avg_weekly_theo_win"),
-        _mean("days_played").alias("avg_weekly_days_played"),
-        _mean("adt").alias("avg_weekly_adt"),
+        exact_mean("theo_win").alias("avg_weekly_theo_win"),
+        exact_mean("days_played").alias("avg_weekly_days_played"),
+        exact_mean("adt").alias("avg_weekly_adt"),
         _total("theo_win").alias("overall_theo_win"),
         _total("days_played").alias("overall_days_played"),
         *[_first_seen(c) for c in ATTRIBUTES],

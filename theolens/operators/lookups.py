@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from theolens.session import work_dir
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, which ends its lineage."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df``, written once, and marked for broadcast when it has at most ``max_rows`` rows."""
-    path = work_dir(df.sparkSession, "lookup")
-    df.write.parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    lookup = stored(df, "lookup")
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup

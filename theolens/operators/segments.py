@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from theolens.config import DEFAULT, CampaignConfig
 from theolens.functions import offer_amount
 from theolens.operators import kmedians as KM
-from theolens.operators.features import ATTRIBUTES, above_floor, with_features
+from theolens.operators.features import ATTRIBUTES, above_floor, exact_mean, with_features
 from theolens.operators.medians import grouped_medians
 from theolens.session import checkpoint_root
 
@@ -74,7 +74,7 @@ def rank_segments(labelled: DataFrame, cfg: CampaignConfig = DEFAULT,
                   raw_col: str = "raw_cluster") -> list[SegmentRank]:
     """Segments with members, ranked by mean weekly theo, with their offers."""
     stats = (labelled.groupBy(raw_col)
-             .agg(F.avg("avg_weekly_theo_win").alias("mean_theo"))
+             .agg(exact_mean("avg_weekly_theo_win").alias("mean_theo"))
              .withColumn("offer", offer_amount("mean_theo", cfg.offer_rate, cfg.offer_step))
              .collect())
     ordered = sorted(stats, key=lambda r: (r["mean_theo"], r[raw_col]))
@@ -148,7 +148,7 @@ def segment_offers(upload: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFram
     """Offer per uploaded segment from its mean weekly theo; the uploaded offer is ignored."""
     per = upload.groupBy("cluster").agg(
         F.count_distinct("ggpass_id").alias("user_count"),
-        F.avg("avg_weekly_theo_win").alias("mean_theo"))
+        exact_mean("avg_weekly_theo_win").alias("mean_theo"))
     # One row per segment: ranking them in a single window partition is bounded by the segment count.
     w = Window.orderBy(F.col("mean_theo").asc_nulls_last(), F.col("cluster"))
     return per.select(

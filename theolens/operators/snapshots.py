@@ -28,6 +28,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def _keys(keys: Sequence[str], versions: bool) -> list[str]:
+    """With ``versions``, the snapshot functions return the row that held from each instant on, not only the last one."""
+    return [*keys, "updated_at"] if versions else list(keys)
+
+
 def _newest() -> Column:
     return F.col("updated_at").desc_nulls_last()
 
@@ -38,7 +43,7 @@ def restrict_as_of(df: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def latest_consent(consent: DataFrame, channel: str | None = "Email",
-                   product: str | None = "Casino") -> DataFrame:
+                   product: str | None = "Casino", versions: bool = False) -> DataFrame:
     """Latest consent per (player, product, channel).
 
     ``channel`` and ``product`` restrict the scope by exact text (pass None
@@ -51,7 +56,7 @@ def latest_consent(consent: DataFrame, channel: str | None = "Email",
     if product is not None:
         df = df.where(F.col("product_type") == product)
     snap = latest_per_key(
-        df, ["player_id", "product_type", "channel_type"],
+        df, _keys(["player_id", "product_type", "channel_type"], versions),
         [_newest(), F.col("is_marketing_consent").asc_nulls_first(), F.col("brand_id").asc()],
     )
     return snap.select("player_id", "product_type", "channel_type", "brand_id",
@@ -63,14 +68,14 @@ def _limit_count() -> Column:
                F.lit(0))
 
 
-def latest_game_limit(limits: DataFrame, per_brand: bool = False) -> DataFrame:
+def latest_game_limit(limits: DataFrame, per_brand: bool = False, versions: bool = False) -> DataFrame:
     """Latest responsible-gaming limit row per account (or per account and brand).
 
     Ties: the row with the most limits set, then the smallest brand.
     """
     keys = ["gp_id", "brand_id"] if per_brand else ["gp_id"]
     snap = latest_per_key(
-        limits, keys,
+        limits, _keys(keys, versions),
         [_newest(), _limit_count().desc(), F.col("brand_id").asc(),
          F.col("casino").desc_nulls_last(), F.col("slot").desc_nulls_last(),
          F.col("livedealer").desc_nulls_last()],
@@ -78,7 +83,7 @@ def latest_game_limit(limits: DataFrame, per_brand: bool = False) -> DataFrame:
     return snap.select("gp_id", "brand_id", "casino", "slot", "livedealer", "updated_at")
 
 
-def latest_account(accounts: DataFrame, per_brand: bool = False) -> DataFrame:
+def latest_account(accounts: DataFrame, per_brand: bool = False, versions: bool = False) -> DataFrame:
     """Latest self-exclusion and promotion row per account (or account and brand).
 
     Ties: self-excluded first, then promotions disabled first, then the
@@ -86,14 +91,14 @@ def latest_account(accounts: DataFrame, per_brand: bool = False) -> DataFrame:
     """
     keys = ["gp_id", "brand_id"] if per_brand else ["gp_id"]
     snap = latest_per_key(
-        accounts, keys,
+        accounts, _keys(keys, versions),
         [_newest(), F.col("is_self_excluded").desc_nulls_last(),
          F.col("is_promotion_enabled").asc_nulls_last(), F.col("brand_id").asc()],
     )
     return snap.select("gp_id", "brand_id", "is_self_excluded", "is_promotion_enabled", "updated_at")
 
 
-def latest_account_status(status: DataFrame, active_status: str = "ACTIVE") -> DataFrame:
+def latest_account_status(status: DataFrame, active_status: str = "ACTIVE", versions: bool = False) -> DataFrame:
     """Latest status row per account.
 
     Ties: any status that is not exactly ``active_status`` (NULL, other
@@ -102,20 +107,20 @@ def latest_account_status(status: DataFrame, active_status: str = "ACTIVE") -> D
     """
     is_active = F.col("status").eqNullSafe(F.lit(active_status))
     snap = latest_per_key(
-        status, ["gp_id"],
+        status, _keys(["gp_id"], versions),
         [_newest(), is_active.asc(), F.col("brand_id").asc(), F.col("status").asc_nulls_first()],
     )
     return snap.select("gp_id", "brand_id", "status", "updated_at")
 
 
-def latest_wallet(wallet: DataFrame) -> DataFrame:
+def latest_wallet(wallet: DataFrame, versions: bool = False) -> DataFrame:
     """Latest wallet row per wallet account.
 
     Ties: NULL state first, then inactive, then active; then the smallest
     brand and currency.
     """
     snap = latest_per_key(
-        wallet, ["account_id"],
+        wallet, _keys(["account_id"], versions),
         [_newest(), F.col("is_active").asc_nulls_first(), F.col("brand_id").asc(),
          F.col("currency").asc_nulls_first()],
     )

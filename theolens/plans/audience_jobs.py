@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from theolens.config import DEFAULT, CampaignConfig
 from theolens.operators import audience as A
+from theolens.operators import links
 from theolens.operators import snapshots as S
+from theolens.operators.periods import audience_periods as audience_periods_of
 from theolens.plans.common import histories
 from theolens.session import work_dir
 from theolens.sources import read_table
@@ -98,3 +100,15 @@ def audience_changes(spark: SparkSession, base_dir: str, cfg: CampaignConfig = D
     before = A.eligible_audience(player, h.as_of(cfg.changes_before), cfg)
     after = A.eligible_audience(player, h.as_of(cfg.changes_after), cfg)
     return A.audience_changes(before, after)
+
+
+def audience_periods(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
+                     out_dir: str | None = None) -> DataFrame:
+    """Every period in which each account could be contacted, written as a table and returned from it."""
+    periods = audience_periods_of(read_table(spark, base_dir, "player_link"), histories(spark, base_dir), cfg)
+    return publish_table(periods, "audience_periods", os.path.join(out_dir or work_dir(spark, "audience-periods"), "audience_periods"))
+
+
+def linked_account_groups(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Accounts that share a user id or nickname, directly or through others, with the exclusions among them."""
+    return links.linked_account_groups(read_table(spark, base_dir, "casino_play"), read_table(spark, base_dir, "account_history"))

@@ -12,7 +12,7 @@ import datetime as dt
 
 
 def _as_of(as_of: dt.datetime | None) -> str:
-    return "" if as_of is None else f"AND updated_at <= TIMESTAMP '{as_of:%Y-%m-%d %H:%M:%S}'"
+    return "" if as_of is None else f"AND updated_at <= TIMESTAMP '{as_of:%Y-%m-%d %H:%M:%S.%f}'"
 
 
 def latest_consent_sql(as_of: dt.datetime | None = None) -> str:

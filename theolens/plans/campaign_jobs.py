@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from theolens.config import DEFAULT, CampaignConfig
 from theolens.operators import campaign as C
+from theolens.operators import links
 from theolens.operators import segments as SG
+from theolens.operators.lookups import stored
+from theolens.operators.play import latest_profile
 from theolens.plans import segmentation_jobs as SJ
+from theolens.plans.common import audience
 from theolens.session import work_dir
 from theolens.sources import read_table
-from theolens.sources.tables import write_csv
+from theolens.sources.tables import publish_table, write_csv
 
 
 def _upload(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,3 +73,21 @@ def offer_budget_by_brand(spark: SparkSession, base_dir: str, cfg: CampaignConfi
     """
     users = SG.segment_users(SJ.export_segmentation(spark, base_dir, cfg))
     return C.campaign_report_by(users, "brand_id", cfg)
+
+
+def campaign_send_list(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
+                       out_dir: str | None = None) -> DataFrame:
+    """The uploaded list checked once more before sending.
+
+    The users to contact and those held back, with the reason, are written as
+    two tables, ``send`` and ``held_back``; the result reads both.
+    """
+    out = out_dir or work_dir(spark, "send-list")
+    play = read_table(spark, base_dir, "casino_play")
+    checked = stored(links.send_list(
+        _upload(spark, base_dir), latest_profile(play, cfg.history_start),
+        links.linked_account_groups(play, read_table(spark, base_dir, "account_history")),
+        audience(spark, base_dir, cfg, strict=True)), "checked-list")
+    tables = [publish_table(checked.where(rows), name, os.path.join(out, name))
+              for name, rows in (("send", "status = 'send'"), ("held_back", "status <> 'send'"))]
+    return tables[0].unionByName(tables[1])

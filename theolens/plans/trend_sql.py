@@ -23,7 +23,8 @@ weeks AS (
   FROM casino_play LEFT JOIN rates ON game_code = game_type WHERE ggpass_id IS NOT NULL GROUP BY ALL),
 users AS (SELECT ggpass_id, min(game_week) AS cohort_week FROM weeks GROUP BY ALL),
 cohorts AS (SELECT cohort_week, count(*) AS cohort_users FROM users GROUP BY ALL),
-newest AS (SELECT date_trunc('week', max(aggregated_at))::DATE AS last_week FROM casino_play),
+newest AS (SELECT date_trunc('week', max(aggregated_at))::DATE AS last_week FROM casino_play
+           WHERE ggpass_id IS NOT NULL),
 grid AS (SELECT cohort_week, cohort_users, unnest(range((last_week - cohort_week) // 7 + 1))::INT AS week_no
          FROM cohorts, newest)
 SELECT grid.cohort_week, week_no, cohort_users, count(ggpass_id) AS active_users, count(ggpass_id) / cohort_users AS retention,
