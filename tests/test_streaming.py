@@ -16,7 +16,7 @@ from theolens.streaming.streaming_sql import REFERENCE_SQL
 
 FAST = ["play_dedup_stream", "late_arrival_stream", "daily_site_theo_stream",
         "weekly_activity_stream", "consent_state_stream", "audience_refresh_stream",
-        "weekly_kpi_stream"]
+        "weekly_kpi_stream", "weekly_kpi_lookups_incremental"]
 
 
 @pytest.mark.parametrize("name", FAST)
@@ -54,7 +54,7 @@ def arriving(spark):
 
 @pytest.mark.parametrize("name", ["play_dedup_stream", "weekly_activity_stream", "consent_state_stream",
                                   "weekly_kpi_stream", "late_arrival_stream", "audience_refresh_stream",
-                                  "daily_site_theo_stream"])
+                                  "daily_site_theo_stream", "weekly_kpi_lookups_incremental"])
 def test_many_batches_and_restart_give_the_batch_answer(spark, arriving, name):
     from theolens.streaming import sources
     work = tempfile.mkdtemp(prefix="theolens-stream-")

@@ -10,15 +10,13 @@ Plan shape of :func:`weekly_kpi` (the largest job):
    predicates pushed into Parquet, and theo is computed per row against a
    size-checked broadcast of the latest RTP per game (no shuffle, and the
    hot game code never concentrates in one task);
-2. play is semi-joined to the audience on ``gp_id`` - the one shuffle of
-   the raw slice;
-3. rows are pre-aggregated per (account, user, own nickname, day) while
-   still hash-partitioned by ``gp_id``, which collapses the game grain
-   without another exchange;
+2. rows are summed per (account, user, own nickname, day), on the map side
+   first, so the game grain is gone before anything is shuffled;
+3. the daily rows are semi-joined to the audience on ``gp_id``;
 4. the nickname test (as each account's set of single-account nicknames),
-   profile and top category are all keyed by ``gp_id`` and join the much
-   smaller daily account rows on that same partitioning; only the final
-   weekly aggregation shuffles them again.
+   profile and top category are all keyed by ``gp_id`` and join the daily
+   account rows on that same partitioning; only the final weekly aggregation
+   shuffles them again.
 """
 
 from __future__ import annotations
@@ -95,12 +93,13 @@ def weekly_lookups(play: DataFrame, cfg: CampaignConfig = DEFAULT, named: DataFr
 def weekly_from_scope(scoped: DataFrame, eligible: DataFrame, rtp: DataFrame, lookups: WeeklyLookups,
                       cfg: CampaignConfig = DEFAULT, by_provider: bool = False) -> DataFrame:
     """The weekly table over already-scoped play rows, with lookups given separately."""
-    scoped = with_theo(scoped, rtp, cfg).join(eligible.select("gp_id"), "gp_id", "left_semi")
+    scoped = with_theo(scoped, rtp, cfg)
     day_keys = ["gp_id", "ggpass_id", "nickname", "aggregated_at"]
     if by_provider:
         day_keys.append("general_game_type")
     daily = scoped.groupBy(*day_keys).agg(
         F.sum("bet").alias("bet"), F.sum("ggr").alias("ggr"), F.sum("theo").alias("theo"))
+    daily = daily.join(eligible.select("gp_id"), "gp_id", "left_semi")
     if cfg.report_start >= cfg.history_start:
         # A report row lies in the history window, so a single-account nickname on it
         # belongs to the row's own account: test it with an account-keyed lookup that

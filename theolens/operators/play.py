@@ -67,18 +67,22 @@ def shared_nicknames(play: DataFrame, history_start: dt.date) -> DataFrame:
 
 
 def latest_profile(play: DataFrame, history_start: dt.date) -> DataFrame:
-    """User id, nickname, brand and site of each account's latest play day.
+    """User id, nickname, brand and site of each account's latest play day."""
+    return newest_profiles(since(play, history_start)).select("gp_id", "ggpass_id", "nickname", "brand_id", "site_id")
+
+
+def newest_profiles(play: DataFrame) -> DataFrame:
+    """Each account's latest play day, ``aggregated_at``, with its user id, nickname, brand and site.
 
     Rows on the latest day are ordered by site, brand, nickname and user id
     (exact text, NULL last) and the first is taken.
     """
     # An account has few profiles, so the history is reduced to their last days before anything is ranked.
-    profiles = since(play, history_start).groupBy("gp_id", "ggpass_id", "nickname", "brand_id", "site_id").agg(
+    profiles = play.groupBy("gp_id", "ggpass_id", "nickname", "brand_id", "site_id").agg(
         F.max("aggregated_at").alias("aggregated_at"))
-    best = latest_per_key(
+    return latest_per_key(
         profiles, ["gp_id"],
         [F.col("aggregated_at").desc(), F.col("site_id").asc_nulls_last(),
          F.col("brand_id").asc_nulls_last(), F.col("nickname").asc_nulls_last(),
          F.col("ggpass_id").asc_nulls_last()],
     )
-    return best.select("gp_id", "ggpass_id", "nickname", "brand_id", "site_id")

@@ -7,7 +7,7 @@ function of the whole input; these statements state it directly.
 from __future__ import annotations
 
 from theolens.plans.audience_sql import LATEST_GAME_RTP, eligible_audience_sql
-from theolens.plans.kpi_sql import WEEKLY_KPI
+from theolens.plans.kpi_sql import LATEST_PROFILE, SINGLE_ID_NICKNAMES, TOP_CATEGORY, WEEKLY_KPI
 
 CONTENT = ("aggregated_at, gp_id, ggpass_id, nickname, brand_id, site_id, category_id, game_type, "
            "general_game_type, bet, ggr")
@@ -49,7 +49,15 @@ FROM marketing_consent
 QUALIFY row_number() OVER (PARTITION BY player_id, product_type, channel_type
     ORDER BY updated_at DESC NULLS LAST, is_marketing_consent ASC NULLS FIRST, brand_id) = 1"""
 
+WEEKLY_KPI_LOOKUPS_INCREMENTAL = f"""
+WITH pairs AS (SELECT DISTINCT gp_id, nickname FROM casino_play WHERE aggregated_at >= DATE '2025-01-01')
+SELECT pairs.gp_id, pairs.nickname, coalesce(pairs.nickname IN (SELECT nickname FROM ({SINGLE_ID_NICKNAMES})), false) AS single_id,
+       p.ggpass_id AS profile_ggpass_id, p.nickname AS profile_nickname, p.brand_id AS profile_brand_id,
+       p.site_id AS profile_site_id, top_category, total_bet
+FROM pairs JOIN ({LATEST_PROFILE}) p USING (gp_id) LEFT JOIN ({TOP_CATEGORY}) USING (gp_id)"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "weekly_kpi_lookups_incremental": WEEKLY_KPI_LOOKUPS_INCREMENTAL,
     "play_dedup_stream": PLAY_DEDUP_STREAM,
     "late_arrival_stream": LATE_ARRIVAL_STREAM,
     "daily_site_theo_stream": DAILY_SITE_THEO_STREAM,
