@@ -173,3 +173,11 @@ def test_short_items_and_empty_tables(spark):
     assert leaks(spark, [(1, "so many words before one two three four five six and after")],
                  [(1, "one two three four five six")]) == {(1, 1): True}
     assert leaks(spark, [], [(1, QUESTION)]) == {} == leaks(spark, [(1, QUESTION)], [])
+
+
+def test_finds_short_items_as_whole_texts_and_scripts_without_spaces(spark):
+    question = "小明有十二个苹果，他给了妹妹三个，请问他现在还剩下多少个苹果？"
+    texts = [(1, "What is 7*8?"), (2, "What is 7*8? It is 56, as everybody knows."), (3, "前面的文字。" + question + "后面的文字。"),
+             (4, "小明有一只猫，他每天早上都给它喂食，然后去学校上课。"), (5, "what  IS 7*8?"), (6, "7*8?")]
+    assert leaks(spark, texts, [(1, "What is 7*8?"), (2, question)]) == {(1, 1): True, (5, 1): True, (3, 2): True}
+    assert leaks(spark, texts, [(1, "What is 7*8?")]) == {(1, 1): True, (5, 1): True}

@@ -27,6 +27,8 @@ UNITS = frozenset("""mm cm m km in ft yd mi inch inches foot feet yard yards mil
     s sec ms min h hr hrs second seconds minute minutes hour hours day days week weeks month months year years
     percent % $ € £ dollar dollars cent cents euro euros km/h mph degrees""".split())
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(\D{0,5})")
+#: Scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Han.  Each character is read as a word.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 EDGE = re.compile(r"^[^\w$€£%+-]+|[^\w$€£%]+$")
 #: Signs that are words of a sum.
 SIGNS = frozenset("+ - − * / × · ÷ = < > ≤ ≥ ^".split())
@@ -41,7 +43,7 @@ FILTER_BITS = 24
 def token_code(token: str) -> int:
     """The word's hash, with its kind and whether it ends a sentence in the low four bits."""
     core = EDGE.sub("", token)
-    ends = ENDS if token[-1] in ".!?:;|" else 0
+    ends = ENDS if token[-1] in ".!?:;|。！？" else 0
     number = NUMBER.fullmatch(core)
     if token in SIGNS:
         return xxh3_64_intdigest(token) & ~15 | SIGN
@@ -81,6 +83,8 @@ def template(code: np.ndarray, kind: np.ndarray, starts: np.ndarray, named: bool
 
 def readings(text: str, codes: Codes) -> Iterator[tuple[np.ndarray, ...]]:
     """A text's original words, then its two templates, without and with names at the start of sentences."""
+    if not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED.sub(r" \g<0> ", text)
     code = codes.of(text.split())
     kind = (code & np.uint64(7)).astype(np.int8)
     starts = np.ones(len(code), bool)
@@ -113,6 +117,10 @@ def _windows(sizes: list[int] | None, n: int, shortest: int, wanted=None):
             out: list[tuple] = []
             for key, text in zip(frame["id"], frame["text"], strict=True):
                 for reading, (canon, words, slot) in enumerate(readings(text, codes)):
+                    if reading == 0 and 0 < len(canon) < shortest:
+                        # Too short to look for inside other texts; the negative size marks a whole text.
+                        (_, whole), = windows_by_size(canon, [len(canon)])
+                        out.append((key, 0, 0, -len(canon), int(whole[0].view(np.int64)), canon[:0].view(np.int64)))
                     for size, hashes in windows_by_size(canon, sizes or [min(n, len(canon))]):
                         if size < shortest:
                             continue
@@ -168,7 +176,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = 8, min_covera
     by one value throughout.
 
     An item of fewer than ``n`` words is one window; one below ``shortest`` words is
-    too general to match anything.  Template windows with more placeholders than
+    found only where a whole text consists of it.  In scripts without spaces, each
+    character counts as a word.  Template windows with more placeholders than
     words are too general as well; there only the original words match.  NULL texts and ids match nothing; repeated rows count once.
     """
     spark = docs.sparkSession
@@ -178,12 +187,12 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, n: int = 8, min_covera
     items = pick(benchmark, item_col, item_text_col)
     items = saved(items.mapInPandas(_windows(None, n, shortest), schema.format(items.schema["id"].dataType.simpleString()))
                   .dropDuplicates(["id", "reading", "at", "window"]), "benchmark-windows")
-    sizes = sorted(r.words for r in items.select("words").distinct().collect())
+    sizes = sorted(r.words for r in items.filter("words > 0").select("words").distinct().collect())
     texts = pick(docs, id_col, text_col)
     kind = texts.schema["id"].dataType.simpleString()
-    if sizes:
+    if items.head(1):
         bits = spark.sparkContext.broadcast(_filter_bits(items))
-        found = texts.mapInPandas(_windows(sizes, n, shortest, bits), schema.format(kind))
+        found = texts.mapInPandas(_windows(sizes or [n], n, shortest, bits), schema.format(kind))
     else:
         found = spark.createDataFrame([], schema.format(kind))
     totals = items.groupBy(F.col("id").alias("item"), F.col("reading").alias("item_reading")).agg(
