@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -93,3 +96,26 @@ def test_rare_languages_are_learned_from_a_large_corpus(spark):
 
 def test_language_without_training_texts_is_unknown():
     assert fit_language([], []).predict("some text") == (UNKNOWN, 0.0)
+
+
+def test_text_ids_and_digits_that_are_no_letters(spark):
+    docs = spark.createDataFrame([("a", "some words here", "en"), ("b", "д ж з", "ru"), ("c", "½ ²", None)],
+                                 "doc_id string, text string, lang string")
+    assert scores(identify_language(docs, learn_language(docs)), "lang_pred") == {"a": "en", "b": "ru", "c": UNKNOWN}
+
+
+def test_executors_need_no_copy_of_the_package(tmp_path):
+    """Workers start in a folder from which the package cannot be imported."""
+    repo = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    code = f"""
+import sys
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+sys.path.insert(0, {repo!r})
+from theolens.llm.language import identify_language, learn_language
+docs = spark.createDataFrame([(1, "some words", "en"), (2, "д ж з", "ru")], "doc_id long, text string, lang string")
+print("found", [r.lang_pred for r in identify_language(docs, learn_language(docs)).orderBy("doc_id").collect()])
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert "found ['en', 'ru']" in done.stdout, done.stderr[-2000:]

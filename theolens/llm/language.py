@@ -27,7 +27,8 @@ UNKNOWN = "und"
 def char_ngrams(text: str | None) -> np.ndarray:
     """The bucket of every n-gram of a text's lower-cased letters; none if it has no letter."""
     text = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not text:
+    # Digits such as ½ or ² belong to words, but are no letters.
+    if not any(map(str.isalpha, text)):
         return np.zeros(0, np.int64)
     code = np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     pairs = code[:-1] * FACTOR + code[1:]
@@ -122,7 +123,7 @@ def learn_language(docs: DataFrame, most: int = 1_250, id_col: str = "doc_id", t
     known = first_of_each(known, "id", "lang", most).select(F.col("id").alias("of"), "lang")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = (texts.join(F.broadcast(known), F.col("id") == F.col("of")).select("id", "lang", "text")
-            .mapInPandas(_counted, "id long, lang string, at binary, count binary").toPandas()
+            .mapInPandas(_counted, f"id {docs.schema[id_col].dataType.simpleString()}, lang string, at binary, count binary").toPandas()
             .sort_values(["id", "at", "count"]))
     read = lambda x: np.frombuffer(x, np.int32).astype(np.int64)
     return fit_language([(read(a), read(c)) for a, c in zip(rows["at"], rows["count"], strict=True)], list(rows["lang"]))
@@ -130,11 +131,13 @@ def learn_language(docs: DataFrame, most: int = 1_250, id_col: str = "doc_id", t
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's id, ``lang_pred`` and ``score``; a text that is NULL or has no letter is ``und`` with score 0."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, which executors can read without this package; its classes travel with the function.
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.intercept, model.temperature))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = LanguageModel(*shared.value)
         for frame in frames:
-            found = [shared.value.predict(t) for t in frame["text"]]
+            found = [known.predict(t) for t in frame["text"]]
             yield pd.DataFrame({id_col: frame[id_col], "lang_pred": [x for x, _ in found], "score": [p for _, p in found]})
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col).alias("text")).mapInPandas(
