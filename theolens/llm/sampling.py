@@ -12,8 +12,14 @@ def remainder(key: str, parts: int) -> Column:
 
 
 def first_by_hash(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """At most ``most`` rows, chosen by a hash of their key: the same ones on every run."""
-    return rows.orderBy(F.xxhash64(key), key).limit(most)
+    """At most ``most`` rows, chosen by a hash of their key: the same ones on every run.
+
+    Hashes are evenly spread, so those below a bound hold about twice as many rows
+    as wanted; only these are sorted, however large the table.
+    """
+    place = F.xxhash64(key)
+    likely = (place / 2.0**64 + 0.5) * rows.count() <= 2 * most + 20
+    return rows.filter(likely).orderBy(place, key).limit(most)
 
 
 def first_of_each(rows: DataFrame, key: str, group: str, most: int) -> DataFrame:
