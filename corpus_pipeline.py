@@ -17,12 +17,12 @@ from theolens.llm.mixture import mix_sources
 from theolens.llm.ngram_join import ngram_join
 from theolens.llm.quality_rules import learn_quality, score_quality
 from theolens.llm.sampling import remainder
-from theolens.llm.storage import light, saved
+from theolens.llm.storage import light, saved, saved_alone, tables_saved
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    gone = light(saved(ids.select(F.col("doc_id").alias("gone")).distinct(), "dropped"))
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    gone = light(saved(ids.select("doc_id").distinct(), "dropped"))
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -48,10 +48,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeats each document as often as the mix takes it; ``copy`` numbers the repeats from 1."""
-    copies = mix_sources(docs).filter("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
-    taken = docs.join(copies.dropDuplicates(["taken_id"]), F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    """Repeats each document as often as the mix takes it; ``copy`` numbers the repeats from 1.
+
+    Rows that share an id are repeated equally often.
+    """
+    copies = mix_sources(docs).filter("copies > 0").groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("copies"))
+    rows = docs.select("doc_id", F.struct(*[c for c in docs.columns if c != "copy"]).alias("row"))
+    taken = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("of")))
+    return taken.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 STAGES = [
@@ -64,8 +68,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The training mix of ``documents``; every stage's result is written and read again."""
-    docs = spark.read.parquet(f"{base_dir}/documents.parquet")
+    """The training mix of ``documents``; every stage's result is written, read again and removed after the next stage."""
+    docs, before = spark.read.parquet(f"{base_dir}/documents.parquet"), tables_saved()
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, base_dir), name.replace(" ", "-"))
+        docs = saved_alone(stage(spark, docs, base_dir), name.replace(" ", "-"), before)
     return docs
