@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from theolens.config import DEFAULT, CampaignConfig
+from theolens.operators.features import exact_mean
 
 REPORT_COLUMNS = (
     "cohort_type", "num_targeted_players", "redemption_rate", "responding_users",
@@ -125,3 +126,15 @@ def campaign_sensitivity(users: DataFrame, cfg: CampaignConfig = DEFAULT) -> Dat
         _dbl(f["net"]).alias("lift_net_theo"),
         _dbl(f["roi"], 2).alias("roi_pct"),
     )
+
+
+def projection_check(users: DataFrame, later: DataFrame, weeks: int = 4) -> DataFrame:
+    """Per segment of ``users``, the expected weekly theo and days beside those of ``later`` weekly rows."""
+    came = later.groupBy("ggpass_id").agg(F.sum(F.col("theo_win").cast("decimal(28,12)")).alias("theo"),
+                                          F.sum(F.col("days_played").cast("decimal(28,12)")).alias("days"))
+    weekly = lambda c: F.coalesce(F.sum(c).cast("double"), F.lit(0.0)) / weeks / F.count("*")
+    return users.join(came.withColumn("came", F.lit(1)), "ggpass_id", "left").groupBy("cluster").agg(
+        F.count("*").alias("users"), F.count("came").alias("returning_users"),
+        exact_mean("avg_weekly_theo_win").alias("expected_theo"), weekly("theo").alias("actual_theo"),
+        exact_mean("avg_weekly_days_played").alias("expected_days"), weekly("days").alias("actual_days")).withColumn(
+        "realised", F.try_divide("actual_theo", "expected_theo"))

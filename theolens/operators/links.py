@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from theolens.functions import week_start
 from theolens.operators.lookups import stored
 from theolens.operators.snapshots import latest_account
 
@@ -61,6 +64,23 @@ def linked_account_groups(play: DataFrame, accounts: DataFrame) -> DataFrame:
     return members.join(groups, "group_id").select("gp_id", "group_id", "accounts", "excluded_accounts")
 
 
+def reactivation_list(play: DataFrame, profiles: DataFrame, groups: DataFrame, eligible: DataFrame, segments: DataFrame,
+                      at: dt.date) -> DataFrame:
+    """Users who have not played since ``at`` and may be contacted, with their last segment's offer.
+
+    None of a user's accounts may be linked to a self-exclusion, and one of them has to be eligible.
+    """
+    day = F.col("aggregated_at")
+    lapsed = play.where("ggpass_id IS NOT NULL").groupBy("ggpass_id").agg(
+        week_start(F.min(day)).alias("cohort_week"), F.max(day).alias("last_play_day")).where(F.col("last_play_day") < F.lit(at))
+    accounts = (profiles.select("gp_id", "ggpass_id").join(groups.select("gp_id", "excluded_accounts"), "gp_id", "left")
+                .join(eligible.select("gp_id", F.col("gp_id").alias("open")), "gp_id", "left").groupBy("ggpass_id")
+                .agg(F.sort_array(F.collect_list("open")).alias("contact_accounts"), F.max("excluded_accounts").alias("excluded"))
+                .where("excluded = 0 AND size(contact_accounts) > 0"))
+    return lapsed.join(accounts, "ggpass_id").join(segments.select("ggpass_id", "cluster", "cb_amount"), "ggpass_id", "left").select(
+        "ggpass_id", "cohort_week", "last_play_day", "cluster", "cb_amount", "contact_accounts")
+
+
 def send_list(upload: DataFrame, profiles: DataFrame, groups: DataFrame, eligible: DataFrame) -> DataFrame:
     """Who on an uploaded list may still be contacted, on which accounts, and why the others are held back.
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import secrets
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from theolens.config import DEFAULT, CampaignConfig
 from theolens.operators import campaign as C
-from theolens.operators import links
+from theolens.operators import links, safeguards
 from theolens.operators import segments as SG
 from theolens.operators.lookups import stored
 from theolens.operators.play import latest_profile
@@ -18,6 +23,9 @@ from theolens.session import work_dir
 from theolens.sources import read_table
 from theolens.sources.tables import publish_table, write_csv
 
+CAMPAIGN_START = dt.date(2025, 12, 29)
+BACKTEST_DATES = (dt.date(2025, 3, 31), dt.date(2025, 6, 30), dt.date(2025, 9, 29), CAMPAIGN_START)
+
 
 def _upload(spark: SparkSession, base_dir: str) -> DataFrame:
     """The uploaded list, registered and read as a table."""
@@ -91,3 +99,56 @@ def campaign_send_list(spark: SparkSession, base_dir: str, cfg: CampaignConfig =
     tables = [publish_table(checked.where(rows), name, os.path.join(out, name))
               for name, rows in (("send", "status = 'send'"), ("held_back", "status <> 'send'"))]
     return tables[0].unionByName(tables[1])
+
+
+def player_reactivation_list(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
+                             at: dt.date = CAMPAIGN_START, out_dir: str | None = None) -> DataFrame:
+    """Users to win back: they stopped playing before the campaign and may be contacted.  Written as a table."""
+    play = read_table(spark, base_dir, "casino_play")
+    users = links.reactivation_list(
+        play, latest_profile(play, cfg.history_start),
+        links.linked_account_groups(play, read_table(spark, base_dir, "account_history")),
+        audience(spark, base_dir, cfg, strict=True), SG.segment_users(SJ.export_segmentation(spark, base_dir, cfg)), at)
+    return publish_table(users, "reactivation_list", os.path.join(out_dir or work_dir(spark, "reactivation"), "reactivation_list"))
+
+
+def affordability_alerts(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Users to check before they get another offer, as their losses over 90 days were high."""
+    return safeguards.affordability_alerts(read_table(spark, base_dir, "casino_play"), read_table(spark, base_dir, "offer_upload"))
+
+
+def campaign_control_group(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
+                           out_dir: str | None = None) -> DataFrame:
+    """The uploaded list with its control group; both parts are also written as tables, ``contact`` and ``control``."""
+    out = out_dir or work_dir(spark, "control-group")
+    users = stored(safeguards.control_group(_upload(spark, base_dir), seed=cfg.seed), "control-group")
+    tables = [publish_table(users.where(rows), name, os.path.join(out, name))
+              for name, rows in (("contact", "NOT in_control"), ("control", "in_control"))]
+    return tables[0].unionByName(tables[1])
+
+
+def theo_projection_backtest(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
+                             dates: Sequence[dt.date] = BACKTEST_DATES) -> DataFrame:
+    """Per past campaign date and segment, the weekly theo expected from eight weeks and what the next four brought."""
+    rows, week, results = SJ.clean_rows(spark, base_dir), F.col("game_week"), []
+    for date in dates:
+        between = lambda first, end, date=date: (week >= F.lit(date + dt.timedelta(days=first))) & (
+            week < F.lit(date + dt.timedelta(days=end)))
+        users = SG.segment_users(SJ.export_segmentation(spark, base_dir, cfg, lambda df, b=between: df.where(b(-56, 0))))
+        results.append(C.projection_check(users, rows.where(between(0, 28))).withColumn("campaign_date", F.lit(date)))
+    found = reduce(DataFrame.unionByName, results)
+    return found.select("campaign_date", *[c for c in found.columns if c != "campaign_date"])
+
+
+def anonymised_kpi_export(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
+                          out_dir: str | None = None, secret: str | None = None) -> DataFrame:
+    """The weekly KPI export without player identities, written as CSV.
+
+    Without a ``secret`` a new one is drawn, and its stand-ins are then unlike those
+    of other exports.  It is stored apart from the export, under ``secret``.
+    """
+    out, secret = out_dir or work_dir(spark, "anonymised"), secret or secrets.token_hex(32)
+    spark.createDataFrame([(secret,)], "secret STRING").write.mode("overwrite").parquet(os.path.join(out, "secret"))
+    export = safeguards.anonymised(read_table(spark, base_dir, "weekly_kpi_feed"), secret)
+    write_csv(export, os.path.join(out, "export"))
+    return export
