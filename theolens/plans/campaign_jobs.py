@@ -17,6 +17,7 @@ from theolens.operators import links, safeguards
 from theolens.operators import segments as SG
 from theolens.operators.lookups import stored
 from theolens.operators.play import latest_profile
+from theolens.operators.suggestions import next_games
 from theolens.plans import segmentation_jobs as SJ
 from theolens.plans.common import audience
 from theolens.session import work_dir
@@ -152,3 +153,8 @@ def anonymised_kpi_export(spark: SparkSession, base_dir: str, cfg: CampaignConfi
     export = safeguards.anonymised(read_table(spark, base_dir, "weekly_kpi_feed"), secret)
     write_csv(export, os.path.join(out, "export"))
     return export
+
+
+def next_game_suggestions(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Per user, the three games not yet played that go best with those played, to choose the game shown with the offer."""
+    return next_games(read_table(spark, base_dir, "casino_play")).select("ggpass_id", "position", "game_type", "score")

@@ -67,10 +67,25 @@ SELECT rate::DOUBLE AS redemption_rate, conv::DOUBLE AS cash_conversion_factor,
        round(gross - cost) AS lift_net_theo, round((gross - cost) / nullif(cost, 0), 2) AS roi_pct
 FROM b"""
 
+NEXT_GAME_SUGGESTIONS = """
+WITH played AS (SELECT DISTINCT ggpass_id, game_type FROM casino_play WHERE ggpass_id IS NOT NULL),
+players AS (SELECT game_type, count(*) AS n FROM played GROUP BY ALL),
+together AS (
+  SELECT a.game_type AS game, b.game_type AS other, count(*) AS n
+  FROM played a JOIN played b USING (ggpass_id) WHERE a.game_type <> b.game_type GROUP BY ALL),
+scores AS (
+  SELECT ggpass_id, game AS game_type, round(sum(t.n / sqrt(g.n * o.n)), 9) AS score
+  FROM played JOIN together t ON other = played.game_type
+       JOIN players g ON g.game_type = game JOIN players o ON o.game_type = other
+  GROUP BY ALL)
+SELECT ggpass_id, row_number() OVER (PARTITION BY ggpass_id ORDER BY score DESC, game_type)::INT AS position, game_type, score
+FROM scores ANTI JOIN played USING (ggpass_id, game_type) QUALIFY position <= 3"""
+
 REFERENCE_SQL: dict[str, str] = {
     "segment_offers": SEGMENT_OFFERS,
     "segment_summary_upload": SEGMENT_SUMMARY_UPLOAD,
     "campaign_report": CAMPAIGN_REPORT,
     "campaign_report_by_segment": CAMPAIGN_REPORT_BY_SEGMENT,
     "campaign_sensitivity": CAMPAIGN_SENSITIVITY,
+    "next_game_suggestions": NEXT_GAME_SUGGESTIONS,
 }
