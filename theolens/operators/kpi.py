@@ -21,6 +21,7 @@ Plan shape of :func:`weekly_kpi` (the largest job):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -115,12 +116,15 @@ def weekly_from_scope(scoped: DataFrame, eligible: DataFrame, rtp: DataFrame, lo
                     F.col("p_site").alias("site_id"), "top_category",
                     *(["general_game_type"] if by_provider else []),
                     "aggregated_at", "bet", "ggr", "theo"))
-    keys = list(WEEKLY_KEYS) + (["general_game_type"] if by_provider else [])
-    grouped = rows.groupBy(*keys).agg(
+    return weekly_groups(rows, ["general_game_type"] if by_provider else [])
+
+
+def weekly_groups(rows: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
+    """The weekly table from days of play (``aggregated_at``, ``bet``, ``ggr``, ``theo``) that carry its keys."""
+    grouped = rows.groupBy(*WEEKLY_KEYS, *more_keys).agg(
         F.sum("bet").alias("bet"), F.sum("ggr").alias("ggr"), F.sum("theo").alias("theo_win"),
         F.count_distinct("aggregated_at").alias("days_played"))
-    cols = list(WEEKLY_COLUMNS) + (["general_game_type"] if by_provider else [])
-    return _finish_weekly(grouped).select(*cols)
+    return _finish_weekly(grouped).select(*WEEKLY_COLUMNS, *more_keys)
 
 
 def weekly_kpi(play: DataFrame, eligible: DataFrame, rtp: DataFrame,
