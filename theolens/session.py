@@ -49,7 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="theolens-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
