@@ -134,3 +134,21 @@ def test_closed_weeks_and_days_are_emitted_once(spark, arriving):
     closed = AppendLog(os.path.join(work_d, "closed_load_days")).read(spark)
     assert closed.groupBy("load_day").count().where("count > 1").count() == 0
     assert closed.count() == days.count() - 1
+
+
+def test_deduplicated_play_is_written_by_small_tasks(spark, monkeypatch, tmp_path):
+    """A day with much play does not land in one task, and a later copy of a row is left out."""
+    from theolens.operators import play as P
+    from theolens.sources.schemas import CASINO_PLAY
+    from theolens.streaming.play_streams import play_dedup
+    monkeypatch.setattr(P, "ROWS_PER_TASK", 100)
+    given = {"aggregated_at": F.lit("2025-03-01"), "gp_id": F.col("id"), "bet": F.lit(1), "ggr": F.lit(1)}
+    rows = lambda day: spark.range(4000).select(*[
+        given.get(f.name, F.lit(day if f.name == "loaded_at" else None)).cast(f.dataType).alias(f.name) for f in CASINO_PLAY.fields])
+    source, work = str(tmp_path / "play"), str(tmp_path / "work")
+    for day in ("2025-03-02 01:00:00", "2025-03-03 01:00:00"):
+        rows(day).write.mode("append").parquet(source)
+        found = play_dedup(spark.readStream.schema(CASINO_PLAY).parquet(source), work)
+        assert found.count() == 4000 and found.where("loaded_at < TIMESTAMP_NTZ '2025-03-03 00:00:00'").count() == 4000
+    files = spark.read.parquet(os.path.join(work, "deduplicated_play")).groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] < 1000

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from theolens.config import DEFAULT, CampaignConfig
 from theolens.functions import house_edge, ntz, week_start
+from theolens.operators.play import task_count
 from theolens.sources.schemas import CASINO_PLAY
 from theolens.streaming.sources import run_available
-from theolens.streaming.tables import AppendLog, UpsertTable, null_safe_keys
+from theolens.streaming.tables import AppendLog, UpsertTable
 
 CONTENT = [f.name for f in CASINO_PLAY.fields if f.name != "loaded_at"]
 
@@ -28,26 +29,25 @@ CONTENT = [f.name for f in CASINO_PLAY.fields if f.name != "loaded_at"]
 def play_dedup(stream: DataFrame, work: str) -> DataFrame:
     """Distinct play rows (all columns but ``loaded_at``), keeping the first arrival.
 
-    Each micro-batch keeps its earliest copy of every row, drops rows already
-    stored by earlier batches (a NULL-safe anti-join against only the play
-    days the batch touches - the store is partitioned by play day) and
-    appends the rest.
+    Each micro-batch is put together with the rows stored for its play days (the
+    store is partitioned by play day), and the earliest copy of every row that is
+    not among those is appended.  Rows are dealt by day and account, so a task
+    holds few of them, whatever the size of a batch, and writes few days.
     """
     store = AppendLog(os.path.join(work, "deduplicated_play"), partition_by=["aggregated_at"])
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy(*CONTENT).agg(F.min("loaded_at").alias("loaded_at")).persist()
-        # A batch spans a bounded number of play days; only those partitions can hold copies.
-        days = [r[0] for r in first.select("aggregated_at").distinct().collect()]
+        rows, stored_rows = batch.select(*CONTENT, "loaded_at", F.lit(False).alias("_stored")), 0
         prior = store.read(spark, exclude_batch=batch_id)
-        if prior is not None and days:
-            earlier = prior.where(F.col("aggregated_at").isin(days)).select(*CONTENT)
-            fresh = first.alias("n").join(earlier.alias("p"), null_safe_keys("n", "p", CONTENT), "left_anti")
-        else:
-            fresh = first
-        store.write(fresh.select(*CONTENT, "loaded_at"), batch_id)
-        first.unpersist()
+        if prior is not None:
+            # A batch spans a bounded number of play days; only those partitions can hold copies.
+            days = [r[0] for r in batch.select("aggregated_at").distinct().collect()]
+            earlier = prior.where(F.col("aggregated_at").isin(days)).select(*CONTENT, "loaded_at", F.lit(True).alias("_stored"))
+            rows, stored_rows = rows.unionByName(earlier), earlier.count()
+        dealt = rows.repartitionByRange(task_count(batch, stored_rows), "aggregated_at", "gp_id", "game_type")
+        first = dealt.groupBy(*CONTENT).agg(F.min("loaded_at").alias("loaded_at"), F.max("_stored").alias("_stored"))
+        store.write(first.where(~F.col("_stored")).drop("_stored"), batch_id)
 
     run_available(stream, handle, os.path.join(work, "checkpoint"), output_mode="append")
     out = store.read(spark)
