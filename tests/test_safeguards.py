@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import duck, sf_dir
-from theolens.operators.safeguards import control_group
+from theolens.operators import play as play_operators
+from theolens.operators.safeguards import affordability_alerts, control_group
 from theolens.plans import campaign_jobs as CJ
 from theolens.plans import segmentation_jobs as SJ
 from theolens.sources import read_table
@@ -111,3 +115,15 @@ def test_anonymous_export_keeps_everything_but_identities(spark, tmp_path):
     assert spark.read.option("header", True).csv(os.path.join(tmp_path, "export")).columns == feed.columns
     other = CJ.anonymised_kpi_export(spark, sf_dir("odd"), secret="t")
     assert other.select("cid").intersect(got.select("cid")).where("cid IS NOT NULL").count() == 0
+
+
+def test_copies_of_play_are_sought_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(play_operators, "ROWS_PER_TASK", 100)
+    play = spark.range(6000).select(
+        F.concat(F.lit("u"), F.col("id") % 3).alias("ggpass_id"), F.date_add(F.lit("2025-01-01").cast("date"), F.col("id").cast("int") % 1000).alias("aggregated_at"),
+        F.lit(1).cast("decimal(18,4)").alias("ggr"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("loaded_at"))
+    alerts = affordability_alerts(play, play.limit(0), limit=Decimal(90))
+    plan = alerts._jdf.queryExecution().optimizedPlan().toString()
+    assert int(re.search(r"RepartitionByExpression \[.*\], (\d+)", plan)[1]) >= 60
+    # Each user has one result of 1 a day, in two copies.
+    assert {(r.ggpass_id, r.peak_loss, r.on_campaign_list) for r in alerts.collect()} == {(f"u{k}", Decimal(90), False) for k in range(3)}

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from theolens.operators.play import task_count
 from theolens.operators.ranking import numbered
 
 
@@ -19,7 +20,9 @@ def affordability_alerts(play: DataFrame, listed: DataFrame, days: int = 90, lim
     change to change instead of from day to day.
     """
     last = play.agg(F.max("aggregated_at")).first()[0] or dt.date.min
-    rows = play.where("ggpass_id IS NOT NULL").drop("loaded_at").distinct()
+    # All that follows is per user, so these tasks do it without dealing rows again, and their size does not grow with the table.
+    dealt = play.where("ggpass_id IS NOT NULL").repartition(task_count(play), "ggpass_id")
+    rows = dealt.drop("loaded_at").distinct()
     daily = rows.groupBy("ggpass_id", "aggregated_at").agg(F.sum("ggr").alias("ggr"))
     change = F.explode(F.array(F.struct(F.col("aggregated_at").alias("day"), F.col("ggr").alias("ggr")),
                                F.struct(F.date_add("aggregated_at", days).alias("day"), (-F.col("ggr")).alias("ggr"))))
