@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+import threading
 from collections import Counter
 from decimal import Decimal
 
@@ -127,3 +128,15 @@ def test_copies_of_play_are_sought_in_small_tasks(spark, monkeypatch):
     assert int(re.search(r"RepartitionByExpression \[.*\], (\d+)", plan)[1]) >= 60
     # Each user has one result of 1 a day, in two copies.
     assert {(r.ggpass_id, r.peak_loss, r.on_campaign_list) for r in alerts.collect()} == {(f"u{k}", Decimal(90), False) for k in range(3)}
+
+
+def test_campaign_dates_are_checked_at_the_same_time(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+
+    def fit(*_):
+        both.wait()
+        raise LookupError("both dates are being fitted")
+
+    monkeypatch.setattr(SJ, "export_segmentation", fit)
+    with pytest.raises(LookupError):
+        CJ.theo_projection_backtest(spark, sf_dir("sf0.001"), dates=[dt.date(2025, 6, 30), dt.date(2025, 9, 29)])

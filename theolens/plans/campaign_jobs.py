@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import secrets
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,13 +132,16 @@ def campaign_control_group(spark: SparkSession, base_dir: str, cfg: CampaignConf
 def theo_projection_backtest(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
                              dates: Sequence[dt.date] = BACKTEST_DATES) -> DataFrame:
     """Per past campaign date and segment, the weekly theo expected from eight weeks and what the next four brought."""
-    rows, week, results = SJ.clean_rows(spark, base_dir), F.col("game_week"), []
-    for date in dates:
-        between = lambda first, end, date=date: (week >= F.lit(date + dt.timedelta(days=first))) & (
-            week < F.lit(date + dt.timedelta(days=end)))
-        users = SG.segment_users(SJ.export_segmentation(spark, base_dir, cfg, lambda df, b=between: df.where(b(-56, 0))))
-        results.append(C.projection_check(users, rows.where(between(0, 28))).withColumn("campaign_date", F.lit(date)))
-    found = reduce(DataFrame.unionByName, results)
+    rows, week = SJ.clean_rows(spark, base_dir), F.col("game_week")
+
+    def check(date: dt.date) -> DataFrame:
+        between = lambda first, end: (week >= F.lit(date + dt.timedelta(days=first))) & (week < F.lit(date + dt.timedelta(days=end)))
+        users = SG.segment_users(SJ.export_segmentation(spark, base_dir, cfg, lambda df: df.where(between(-56, 0))))
+        return C.projection_check(users, rows.where(between(0, 28))).withColumn("campaign_date", F.lit(date))
+
+    # Fitting segments takes many short rounds, which leave cores free for the other dates.
+    with ThreadPoolExecutor(len(dates)) as pool:
+        found = reduce(DataFrame.unionByName, pool.map(check, dates))
     return found.select("campaign_date", *[c for c in found.columns if c != "campaign_date"])
 
 
